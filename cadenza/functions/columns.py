@@ -40,8 +40,14 @@ def days_between(start: str | Column, end: str | Column) -> Column:
 
 
 def whole_months(start: str | Column, end: str | Column) -> Column:
-    """Whole months from start to end: a month counts once its day and time are reached."""
-    return F.timestamp_diff("MONTH", _col(start), _col(end))
+    """Whole months from start to end: calendar months between them, less one when
+    the end's day of month and time of day fall before the start's (so 31 January
+    to 28 February is 0 months, and 1 January 10:00 to 1 February 09:00 too)."""
+    s, e = _col(start), _col(end)
+    months = (F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)
+    pattern = "ddHHmmssSSSSSS"
+    early = F.date_format(e, pattern) < F.date_format(s, pattern)
+    return (months - F.when(early, 1).otherwise(0)).cast("int")
 
 
 def month_start(ts: str | Column) -> Column:

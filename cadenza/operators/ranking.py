@@ -36,3 +36,28 @@ def first_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Col
     w = Window.partitionBy(*partition).orderBy(*order)
     return (df.withColumn("_position", F.row_number().over(w))
             .filter(F.col("_position") == 1).drop("_position"))
+
+
+def count_below(df: DataFrame, value: str, below: str = "_below", ties: str = "_ties") -> DataFrame:
+    """Add, to every row, how many rows have a strictly smaller ``value`` and how
+    many share it: the pieces of any rank (min rank = below + 1, average rank =
+    below + (ties + 1) / 2). NULL values get NULL.
+
+    Distributed without a single-partition window: rows are reduced to distinct
+    values, range-partitioned and counted cumulatively inside each range; only
+    one total per range (bounded by the partition count) is prefix-summed
+    globally, and the offsets are joined back.
+    """
+    counts = (df.filter(F.col(value).isNotNull()).groupBy(value)
+              .agg(F.count(F.lit(1)).alias(ties)))
+    ranged = counts.repartitionByRange(value).withColumn("_range", F.spark_partition_id())
+    local_w = (Window.partitionBy("_range").orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    local = ranged.withColumn("_local", F.coalesce(F.sum(ties).over(local_w), F.lit(0)))
+    totals = local.groupBy("_range").agg(F.sum(ties).alias("_range_rows"))
+    offset_w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_range_rows").over(offset_w),
+                                                      F.lit(0)))
+    ranks = (local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+             .select(value, (F.col("_offset") + F.col("_local")).alias(below), ties))
+    return df.join(ranks, value, "left")

@@ -47,3 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_checkpoint_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir`` if it
+    has none yet, and return it; ``DataFrame.checkpoint()`` writes below it."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
