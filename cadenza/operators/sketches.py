@@ -1,0 +1,45 @@
+"""Bounded-memory summaries: frequent items with the Misra-Gries algorithm.
+
+Each task keeps at most ``k`` counters for the values it sees. Batches are
+folded into the counters with vectorised pandas arithmetic: add the batch's
+counts, and if more than ``k`` values remain, subtract the (k+1)-th largest
+count from all and drop those that fall to zero or below (the mergeable form of
+Misra-Gries, Agarwal et al., "Mergeable Summaries", PODS 2012). The per-task
+summaries are then summed by Spark. Every estimate is at most the true count and
+at least the true count minus M / (k + 1), where M is the number of rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summarise(k: int, value: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[value].dropna().value_counts()
+            counters = _shrink(counters.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({value: counters.index.astype("int64"),
+                            "estimate": counters.to_numpy(dtype="int64")})
+    return run
+
+
+def frequent_items(df: DataFrame, value: str, k: int) -> DataFrame:
+    """(value, estimate) for the values whose Misra-Gries counter survived in some
+    task, with estimates summed over tasks. ``value`` must be a bigint column."""
+    summaries = df.select(value).mapInPandas(_summarise(k, value),
+                                             f"{value} bigint, estimate bigint")
+    return summaries.groupBy(value).agg(F.sum("estimate").alias("estimate"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     sc.setCheckpointDir(root)
     return root
+
+
+def stable_output_dir(spark: SparkSession, purpose: str, source: str) -> str:
+    """A folder below the checkpoint root named after ``purpose`` and ``source``, the
+    same on every run over the same source, so that a rerun resumes or replaces
+    the earlier output instead of starting elsewhere."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/{purpose}-{digest}"
