@@ -204,6 +204,8 @@ def frequency_value_correlation(spark: SparkSession, store: Store | str) -> Data
     # correlations themselves are taken on doubles.
     per = per.withColumn("y", F.try_divide(F.col("_sum").cast(T.DecimalType(20, 2)),
                                            F.col("x").cast(T.DecimalType(20, 0))))
+    ensure_checkpoint_dir(spark)
+    per = per.checkpoint()
     ranked = count_below(count_below(per, "x", "_bx", "_tx"), "y", "_by", "_ty")
     ranked = ranked.select(
         F.col("x").cast("double").alias("x"),
@@ -231,8 +233,11 @@ def customer_rfm_segments(spark: SparkSession, store: Store | str,
                 F.count(F.lit(1)).alias("frequency"),
                 F.sum("total").cast(MONEY_SUM).alias("monetary"))
            .withColumn("recency_days", days_between("last_date", as_of_date(s, as_of))))
-    n = s.invoices().filter(F.col("customer_id").isNotNull()) \
-        .agg(F.count_distinct("customer_id").alias("n")).scalar()
+    # The per-customer rows feed three rank counts and their joins; checkpointing
+    # them runs the invoice aggregation once instead of once per use.
+    ensure_checkpoint_dir(spark)
+    per = per.checkpoint()
+    n = per.agg(F.count(F.lit(1)).alias("n")).scalar()
     scored = count_below(count_below(count_below(per, "recency_days", "_br", "_tr"),
                                      "frequency", "_bf", "_tf"), "monetary", "_bm", "_tm")
 
