@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cadenza.plans.customers import as_of_date
 from cadenza.plans.models.features import FEATURES, customer_history, timestamp
+from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.store import Store
 
 CHURN_CUTOFF = dt.datetime(2020, 7, 1)
@@ -50,6 +51,8 @@ def churn_risk_model(spark: SparkSession, store: Store | str,
              .distinct().withColumn("_bought_later", F.lit(1)))
     data = (history.join(later, "customer_id", "left")
             .withColumn("label", F.col("_bought_later").isNull().cast("double")))
+    ensure_checkpoint_dir(spark)
+    data = data.checkpoint()
     model = Pipeline(stages=[*_scaled_features(list(FEATURES)),
                              LogisticRegression(maxIter=100, regParam=0.01)]).fit(
         data.filter(F.col("customer_id") % 2 == 0))
@@ -73,6 +76,8 @@ def _value_model(s: Store, start, end):
     target = (s.invoices().filter((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
               .groupBy("customer_id").agg(F.sum("total").cast("double").alias("label")))
     rows = past.join(target, "customer_id", "left").fillna(0.0, subset=["label"])
+    ensure_checkpoint_dir(s.spark)
+    rows = rows.checkpoint()
     return Pipeline(stages=[*_scaled_features(list(STATIONARY)),
                             GBTRegressor(maxIter=40, maxDepth=4, seed=11,
                                          lossType="absolute")]).fit(rows)
@@ -134,6 +139,10 @@ def customer_segments(spark: SparkSession, store: Store | str, k: int = 6,
     s = Store.of(spark, store)
     history = customer_history(s, as_of_date(s, as_of).cast("timestamp_ntz")) \
         .fillna("unknown", subset=["country"])
+    # Fitting reads the rows once per stage and per k-means pass; read them from a
+    # checkpoint instead of recomputing the invoice aggregation each time.
+    ensure_checkpoint_dir(spark)
+    history = history.checkpoint()
     behaviour = ["recency_days", "tenure_days", "log_invoices", "log_spend", "avg_order",
                  "invoices_365d"]
     stages = [StringIndexer(inputCol="country", outputCol="_country_ix", handleInvalid="keep"),
@@ -168,6 +177,9 @@ def track_recommendations(spark: SparkSession, store: Store | str, k: int = 10)
               .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).cast("float").alias("units")))
     ratings = bought.select(F.col("customer_id").cast("int").alias("user"),
                             F.col("album_id").cast("int").alias("item"), "units")
+    # ALS, the candidate tiers and the removal of bought albums all read the ratings.
+    ensure_checkpoint_dir(spark)
+    ratings = ratings.checkpoint()
     ranked = recommend_new_items(ratings, k)
     albums = s.albums().select("album_id", "title")
     return (ranked.select(F.col("user").cast("bigint").alias("customer_id"), "rank",
