@@ -19,9 +19,11 @@ def data_root() -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
     session = build_session("cadenza-tests", master="local[*]", conf=conf)
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and \
-            not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cadenza-ckpt-"))
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # The setting is fixed once the context starts: restart with a folder of our own.
+        session.stop()
+        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="cadenza-ckpt-")
+        session = build_session("cadenza-tests", master="local[*]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
