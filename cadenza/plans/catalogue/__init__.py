@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.plans import approximate, baskets, churn, customers, geography, quality
-from cadenza.plans import rankings, reconciliation
+from cadenza.plans import products, rankings, reconciliation
 from cadenza.session import stable_output_dir
 from cadenza.sources.snapshot import load_snapshot
 from cadenza.sources.store import Store
@@ -50,6 +50,10 @@ ANALYSES: dict[str, Analysis] = {
     "frequency_value_correlation": customers.frequency_value_correlation,
     "customer_rfm_segments": customers.customer_rfm_segments,
     "support_hierarchy_revenue": customers.support_hierarchy_revenue,
+    "employee_sales_performance": customers.employee_sales_performance,
+    "media_type_revenue": products.media_type_revenue,
+    "playlist_sales_coverage": products.playlist_sales_coverage,
+    "track_length_sales": products.track_length_sales,
     "churn_rate": churn.churn_rate,
     "churn_rate_distinct_customers": churn.churn_rate_distinct_customers,
     "churn_by_country": churn.churn_by_country,

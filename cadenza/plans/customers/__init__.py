@@ -305,3 +305,30 @@ def support_hierarchy_revenue(spark: SparkSession, store: Store | str) -> DataFr
                     F.coalesce("team_customers", F.lit(0)).cast("bigint").alias("team_customers"),
                     F.coalesce(F.col("team_revenue"), F.lit(0)).cast(MONEY_SUM)
                     .alias("team_revenue")))
+
+
+def employee_sales_performance(spark: SparkSession, store: Store | str) -> DataFrame:
+    """Per support representative and calendar year of the invoice date: current
+    invoices of the customers they look after, those buying customers, and the
+    header-total revenue. Customers without a representative form the NULL
+    representative; invoices whose customer has no row are left out.
+
+    Invoices are reduced to one row per (customer, year) before meeting the
+    customer table, so a customer with a large share of the invoices is one row
+    in that join; each customer has one representative, so the buyers of a
+    (representative, year) are those rows counted.
+    """
+    s = Store.of(spark, store)
+    per_customer_year = (s.invoices().filter(F.col("customer_id").isNotNull())
+                         .groupBy("customer_id", F.year("invoice_date").alias("year"))
+                         .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("spent")))
+    reps = s.customers().select("customer_id", F.col("support_rep_id").alias("employee_id"))
+    staff = s.employees().select("employee_id",
+                                 full_name("first_name", "last_name").alias("employee_name"))
+    per_rep = (per_customer_year.join(reps, "customer_id")
+               .groupBy("employee_id", "year")
+               .agg(F.sum("n").cast("bigint").alias("invoices"),
+                    F.count(F.lit(1)).alias("customers"),
+                    F.sum("spent").cast(MONEY_SUM).alias("revenue")))
+    return (per_rep.join(staff, "employee_id", "left")
+            .select("employee_id", "employee_name", "year", "invoices", "customers", "revenue"))
