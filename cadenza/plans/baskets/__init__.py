@@ -4,8 +4,8 @@ The ``basket_*`` analyses list each qualifying basket's contents by name (so
 namesakes merge and a line with an unknown item gives a NULL row); the
 ``*_pairs`` analyses count co-occurring pairs by id; ``genre_association_rules``
 turns genre pairs into cross-selling rules. Invoice headers are not needed:
-lines are grouped by their invoice_id, on which the line view is already
-partitioned.
+lines are grouped by their invoice_id after being reduced to distinct
+(invoice, item) rows.
 """
 
 from __future__ import annotations

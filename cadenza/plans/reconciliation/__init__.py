@@ -17,8 +17,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 def invoice_total_reconciliation(spark: SparkSession, store: Store | str) -> DataFrame:
     """Current invoices whose header total differs from the sum of their lines'
-    paid amounts (0.00 for an invoice without lines). Lines and headers are both
-    partitioned on invoice_id, so the per-invoice sums join without a reshuffle."""
+    paid amounts (0.00 for an invoice without lines). Lines are summed per invoice
+    map-side first, so the join to the headers sees one row per invoice."""
     s = Store.of(spark, store)
     per_invoice = (s.lines().groupBy("invoice_id")
                    .agg(F.sum(paid_amount()).alias("_paid"), F.count(F.lit(1)).alias("_n")))

@@ -8,9 +8,14 @@ through two views defined here:
   ``recorded_at`` (exact copies count once);
 * ``lines()`` keeps one row per ``invoice_line_id``.
 
-Both views hash-partition on ``invoice_id``, so the usual lines-to-invoices join,
-and any grouping by invoice, reuse that single shuffle. Nothing is cached: each
-analysis is one lazy plan that Catalyst optimises as a whole.
+Both views drop repeats before their shuffle: the invoice view keeps one row per
+invoice_id in each map task (a partial group limit), and the line view
+de-duplicates map-side (a partial aggregate). A run of copies therefore shrinks
+to one row per task before anything moves. Neither view forces a partitioning
+on invoice_id, because one invoice can hold a large share of all lines. Where an
+analysis joins or groups by invoice, adaptive execution splits an oversized
+partition (skew join) or the partial aggregate collapses it. Nothing is cached:
+each analysis is one lazy plan that Catalyst optimises as a whole.
 """
 
 from __future__ import annotations
@@ -66,15 +71,15 @@ class Store:
         return latest_version(self.raw("invoice"), "invoice_id", F.col("recorded_at"))
 
     def lines(self) -> DataFrame:
-        """Invoice lines, one row per invoice_line_id, partitioned by invoice_id.
+        """Invoice lines, one row per invoice_line_id.
 
         Redelivered lines are exact copies, so the copy kept does not matter. The
-        shuffle is keyed on invoice_id (constant across copies) so that the join to
-        invoice headers and per-invoice grouping need no second shuffle.
+        de-duplication runs partially in each map task before its shuffle, which
+        is keyed on the line as well as the invoice, so neither a line delivered
+        many times nor an invoice with a large share of all lines lands whole in
+        one task.
         """
-        return (self.raw("invoice_line")
-                .repartition("invoice_id")
-                .dropDuplicates(["invoice_id", "invoice_line_id"]))
+        return self.raw("invoice_line").dropDuplicates(["invoice_id", "invoice_line_id"])
 
     def customers(self) -> DataFrame:
         return self.raw("store_customer")
