@@ -193,21 +193,21 @@ def recommend_new_items(ratings: DataFrame, k: int) -> DataFrame:
     from implicit-feedback ALS over (user int, item int, units float).
 
     A user who bought n items needs k + n candidates so that k survive removing
-    the bought ones. Users are grouped in tiers of n up to a power of two and
-    each tier is offered k + 2^tier, so the candidates stay within about twice
+    the bought ones. Users are grouped in tiers of n up to a power of four and
+    each tier is offered k + 4^tier, so the candidates stay within four times
     k + n per user however much one heavy buyer has bought, and no user is cut
-    short. The tiers are few (log2 of the largest n) and only their numbers
+    short. The tiers are few (log4 of the largest n) and only their numbers
     reach the driver.
     """
     als = ALS(userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=4,
               regParam=1.0, alpha=5.0, maxIter=10, seed=3, coldStartStrategy="drop")
     model = als.fit(ratings)
     tiers = (ratings.groupBy("user").count()
-             .select("user", F.ceil(F.log2(F.col("count"))).cast("int").alias("tier")))
+             .select("user", F.ceil(F.log(4.0, F.col("count"))).cast("int").alias("tier")))
     offered = None
     for (tier,) in tiers.select("tier").distinct().collect():
         users = tiers.filter(F.col("tier") == tier).select("user")
-        part = model.recommendForUserSubset(users, k + 2 ** tier)
+        part = model.recommendForUserSubset(users, k + 4 ** tier)
         offered = part if offered is None else offered.unionByName(part)
     if offered is None:
         return ratings.sparkSession.createDataFrame(
