@@ -149,3 +149,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs``, whole and unchanged, whose text scores at least ``least``."""
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = model.score(batch.column(batch.schema.get_field_index("text")))
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import (mixing, packing, quality_model, segment_search, surrogates, token_store,
-                         vantage_trees)
+from cadenza.llm import (fuzzy_passages, mixing, near_duplicates, packing,
+                         quality_model, repeated_bytes, segment_search, surrogates,
+                         token_store, vantage_trees)
 from cadenza.llm.tables import table
 from cadenza.session import new_checkpoint_dir
 
@@ -72,3 +73,19 @@ def best_whole_number_matches(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and secrets replaced."""
     return surrogates.with_surrogates(table(spark, folder, "documents"), SURROGATE_KEY)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar documents that each document belongs to, on pairs of words."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=2)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings of 200 that occur elsewhere."""
+    return repeated_bytes.without_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 40 words or more that a document shares with an earlier one."""
+    return fuzzy_passages.shared_passages(table(spark, folder, "documents"))
