@@ -33,7 +33,7 @@ SHORT = 40  # bytes of the short strings; at most ``length``
 # A short string in more texts than this is divided by so many others.
 COMMON, DIVISIONS = 1_000, 6
 # Bytes whose positions are sorted together, and bytes of a text worked on at a time.
-SORTED_BYTES, PART_BYTES = 4_000_000, 2_000_000
+SORTED_BYTES, PART_BYTES = 2_000_000, 2_000_000
 
 
 def parts(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -89,18 +89,26 @@ def repeated_starts(texts: list[bytes], copies: np.ndarray, length: int) -> np.n
     for j in range(8):
         first = (first << np.uint64(8)) | padded[j:len(data) + j]
     weight = np.repeat(copies, sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data))
-    open_ = left >= min(8, length)
-    bucket = np.unique(first, return_inverse=True)[1]
-    depth = 8
-    while depth < length:
+    fits = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) >= length
+    bucket = np.unique(first, return_inverse=True)[1].astype(np.uint64)
+    used, depth = np.uint64(len(data)), 8
+    # A position alone in its bucket is settled; its identifier still serves the others.
+    open_ = np.flatnonzero(np.bincount(bucket.view(np.int64))[bucket.view(np.int64)] > 1)
+    while depth < length and len(open_):
         step = min(depth, length - depth)
-        later = np.minimum(np.arange(len(data)) + step, len(data) - 1)
-        pointers = bucket.astype(np.uint64) << np.uint64(32) | bucket[later].astype(np.uint64)
+        later = np.minimum(open_ + step, len(data) - 1)
+        pointers = bucket[open_] << np.uint64(32) | bucket[later]
         depth += step
-        bucket = np.unique(pointers, return_inverse=True)[1]
-    open_ = left >= length
-    return open_ & (np.bincount(bucket[open_], weight[open_], minlength=len(data))[bucket] > 1)
+        finer, counts = np.unique(pointers, return_inverse=True, return_counts=True)[1:]
+        bucket[open_] = finer.astype(np.uint64) + used
+        used += np.uint64(len(counts))
+        open_ = open_[counts[finer] > 1]
+    # Strings that would reach into the next text end their bucket's life here.
+    open_ = open_[fits[open_]]
+    ends = np.unique(bucket[open_], return_inverse=True)[1]
+    repeated = fits & (weight > 1)
+    repeated[open_] |= np.bincount(ends)[ends] > 1
+    return repeated
 
 
 def ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +227,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     # Texts that occur more than once are removed whole.
     copies = (long_.groupBy("text_key").agg(F.count("*").alias("n")).filter("n > 1")
               .select("text_key", F.lit(True).alias("copied")))
-    changed = written(shortened.join(copies, "text_key", "full"), "shortened-texts")
+    changed = shortened.join(copies, "text_key", "full")
     size = F.octet_length("text").cast("long")
     return (texts.join(changed, "text_key", "left")
             .select("doc_id", size.alias("n_bytes"),
