@@ -72,7 +72,7 @@ def sketches(sets: list[np.ndarray], size: int = SIZE) -> np.ndarray:
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles``, ``digest`` (equal for equal sets), ``sketch``
-    (two bytes a coordinate), and one hash per band in ``bands``; without words the last
+    (one byte a coordinate), and one hash per band in ``bands``; without words the last
     two are null."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
                 rows = sketches(full)
                 bands = mix((rows.reshape(len(full), BANDS, BAND_ROWS) * scale).sum(
                     axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64), 10)
-                found = iter(zip((rows & np.uint64(0xFFFF)).astype("<u2"), bands.view(np.int64)))
+                found = iter(zip((rows & np.uint64(0xFF)).astype(np.uint8), bands.view(np.int64)))
                 digests, short, keys = [], [], []
                 for one in sets:
                     digests.append(b"".join(int(mix(one, seed).sum(dtype=np.uint64)).to_bytes(
@@ -149,20 +149,22 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "one", "other").mapInArrow(similar, "a long, b long"))
 
 
-def apart(classes: DataFrame, labels: DataFrame, least: float, nearest_only: bool) -> DataFrame:
-    """Pairs of classes that share a bucket but no component and that could be similar by
-    their sketches. In every bucket, the classes outside its most common component meet
-    all others, in blocks. With ``nearest_only``, each meets just its best in a block."""
-    placed = (classes.join(labels, classes.doc_id == labels.id, "left")
-              .select("doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"),
-                      F.explode("bands").alias("band")))
+def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, least: float,
+          nearest_only: bool) -> DataFrame:
+    """Pairs of classes that share a bucket (``band``, ``doc_id``) but no component and that
+    could be similar by their sketches. In every bucket, the classes outside its most
+    common component meet all others, in blocks. With ``nearest_only``, each meets just its
+    best in a block."""
+    placed = buckets.join(labels, buckets.doc_id == labels.id, "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (groups.groupBy("band").agg(
         F.sum("n").alias("n"), F.count("*").alias("parts"),
         F.max_by("component", F.struct("n", -F.col("component"))).alias("main"))
         .filter("parts > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")))
-    members = placed.join(mixed.select("band", "main", "blocks"), "band").withColumn(
-        "own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    members = (placed.join(mixed.select("band", "main", "blocks"), "band")
+               .join(sketches_, "doc_id")
+               .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     sides = (members.filter("component <> main").select(
         "band", F.col("own").alias("x"), F.explode(every).alias("y"), F.lit(True).alias("asks"),
@@ -173,7 +175,7 @@ def apart(classes: DataFrame, labels: DataFrame, least: float, nearest_only: boo
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids, parts = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
-        rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype="<u2"
+        rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8
                              ).reshape(len(ids), SIZE)
         found = []
         for at in np.flatnonzero(asks):
@@ -203,18 +205,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     prints = written(fingerprints(docs, words), "fingerprints")
     classes = written(prints.filter("doc_id is not null and digest is not null")
                       .groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
-    chosen = written(prints.join(classes, "digest").filter("doc_id = class_id")
-                     .dropDuplicates(["digest"]).select("doc_id", "sketch", "bands"), "sketches")
+    chosen = (prints.join(classes.select("class_id", F.col("digest").alias("of")),
+                          (F.col("doc_id") == F.col("class_id")) & (F.col("digest") == F.col("of")))
+              .select("doc_id", "sketch", "bands"))
 
+    # Buckets of one class are dropped at once; few others remain.
     banded = chosen.select("doc_id", F.explode("bands").alias("band"))
-    firsts = (banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-              .filter("n > 1").select("band", "a"))
-    tried = written(banded.join(firsts, "band").filter("a <> doc_id")
-                    .select("a", F.col("doc_id").alias("b")).distinct(), "candidates")
+    firsts = (banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first <> last").select("band", "first"))
+    buckets = written(banded.join(firsts, "band").distinct(), "buckets")
+    alike = written(chosen.join(buckets.select("doc_id").distinct(), "doc_id")
+                    .groupBy("doc_id").agg(F.first("sketch").alias("sketch")), "sketches")
+    tried = written(buckets.filter("first <> doc_id")
+                    .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
+                    "candidates")
     links = written(confirmed(tried, docs, words, percent), "confirmed")
     least = percent / 100 - MARGIN
     for nearest_only in (True, False):
-        more = written(apart(chosen, components(links), least, nearest_only)
+        more = written(apart(buckets, alike, components(links), least, nearest_only)
                        .join(tried, ["a", "b"], "left_anti"), "candidates")
         tried = tried.union(more)
         links = links.union(written(confirmed(more, docs, words, percent), "confirmed"))
