@@ -29,8 +29,8 @@ BANDS = 48
 BAND_ROWS = 7
 SIZE = BANDS * BAND_ROWS
 # A pair this far below the threshold by its sketches is not compared on full sets: more
-# than five standard deviations of the estimate.
-MARGIN = 0.12
+# than four standard deviations of the estimate.
+MARGIN = 0.09
 # Classes of a bucket that meet in one task, per side.
 BLOCK = 2_000
 
@@ -156,7 +156,7 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, least: fl
     common component meet all others, in blocks. With ``nearest_only``, each meets just its
     best in a block."""
     placed = buckets.join(labels, buckets.doc_id == labels.id, "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "place", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (groups.groupBy("band").agg(
         F.sum("n").alias("n"), F.count("*").alias("parts"),
@@ -168,22 +168,27 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, least: fl
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     sides = (members.filter("component <> main").select(
         "band", F.col("own").alias("x"), F.explode(every).alias("y"), F.lit(True).alias("asks"),
-        "doc_id", "component", "sketch")
+        "place", "doc_id", "component", "sketch")
         .union(members.select("band", F.explode(every).alias("x"), F.col("own").alias("y"),
-                              F.lit(False), "doc_id", "component", "sketch")))
+                              F.lit(False), "place", "doc_id", "component", "sketch")))
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids, parts = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
         rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8
                              ).reshape(len(ids), SIZE)
-        found = []
+        place, found = table.column("place")[0].as_py(), []
         for at in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (parts != parts[at]))
-            alike = (rows[others] == rows[at]).mean(axis=1)
+            same = rows[others] == rows[at]
+            alike = same.mean(axis=1)
             near = alike >= least
             if nearest_only and near.any():
                 near = np.arange(len(alike)) == alike.argmax()
+            elif near.any():
+                # A pair in several buckets counts in the first of them.
+                bands = same[near].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                near[near] = bands.argmax(axis=1) == place
             found += [(min(ids[at], b), max(ids[at], b)) for b in ids[others[near]]]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
@@ -210,7 +215,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .select("doc_id", "sketch", "bands"))
 
     # Buckets of one class are dropped at once; few others remain.
-    banded = chosen.select("doc_id", F.explode("bands").alias("band"))
+    banded = chosen.select("doc_id", F.posexplode("bands").alias("place", "band"))
     firsts = (banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first <> last").select("band", "first"))
     buckets = written(banded.join(firsts, "band").distinct(), "buckets")
