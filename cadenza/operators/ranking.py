@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import ensure_checkpoint_dir
+
 
 def top_n(df: DataFrame, n: int, score: str, tie_breaks: Sequence[str]) -> DataFrame:
     """The n rows with the highest ``score``; ties broken by ``tie_breaks`` ascending,
@@ -50,7 +52,10 @@ def count_below(df: DataFrame, value: str, below: str = "_below", ties: str = "_
     """
     counts = (df.filter(F.col(value).isNotNull()).groupBy(value)
               .agg(F.count(F.lit(1)).alias(ties)))
-    ranged = counts.repartitionByRange(value).withColumn("_range", F.spark_partition_id())
+    # Two range shuffles could draw different bounds, so both uses below read one result.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (counts.repartitionByRange(value).withColumn("_range", F.spark_partition_id())
+              .checkpoint())
     local_w = (Window.partitionBy("_range").orderBy(value)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum(ties).over(local_w), F.lit(0)))
@@ -61,3 +66,12 @@ def count_below(df: DataFrame, value: str, below: str = "_below", ties: str = "_
     ranks = (local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
              .select(value, (F.col("_offset") + F.col("_local")).alias(below), ties))
     return df.join(ranks, value, "left")
+
+
+def distributed_rank(df: DataFrame, score: str, name: str = "rank") -> DataFrame:
+    """Add the rank (with gaps) of every row by ``score``, highest first, without gathering
+    the rows in one task. The rows are checkpointed, as ranking reads them twice."""
+    ensure_checkpoint_dir(df.sparkSession)
+    rows = df.withColumn("_order", -F.col(score)).checkpoint()
+    return (count_below(rows, "_order").withColumn(name, (F.col("_below") + 1).cast("int"))
+            .drop("_order", "_below", "_ties"))

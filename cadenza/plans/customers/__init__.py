@@ -208,14 +208,19 @@ def frequency_value_correlation(spark: SparkSession, store: Store | str) -> Data
     per = per.checkpoint()
     ranked = count_below(count_below(per, "x", "_bx", "_tx"), "y", "_by", "_ty")
     ranked = ranked.select(
-        F.col("x").cast("double").alias("x"),
+        F.col("y").alias("exact"), F.col("x").cast("double").alias("x"),
         (F.col("_sum").cast("double") / F.col("x")).alias("y"),
         (F.col("_bx") + (F.col("_tx") + 1) / 2).alias("rx"),
         (F.col("_by") + (F.col("_ty") + 1) / 2).alias("ry"))
+
+    def correlation(a: str, b: str) -> Column:
+        return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
     stats = ranked.agg(F.count(F.lit(1)).alias("customers"),
-                       F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"),
-                       F.corr("x", "y").alias("p"), F.corr("rx", "ry").alias("r"))
-    defined = (F.col("customers") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+                       (F.min("x") < F.max("x")).alias("x_varies"),
+                       (F.min("exact") < F.max("exact")).alias("y_varies"),
+                       correlation("x", "y").alias("p"), correlation("rx", "ry").alias("r"))
+    defined = (F.col("customers") >= 2) & F.col("x_varies") & F.col("y_varies")
     return stats.select("customers", F.when(defined, F.col("p")).alias("pearson_r"),
                         F.when(defined, F.col("r")).alias("spearman_rho"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions import full_name, paid_amount, rounded_ratio
-from cadenza.operators.ranking import first_per_group, rank_within, top_n
+from cadenza.operators.ranking import distributed_rank, first_per_group, rank_within, top_n
 from cadenza.sources.store import Store
 
 MONEY_SUM = T.DecimalType(38, 2)
@@ -285,7 +285,7 @@ def artist_revenue_rank(spark: SparkSession, store: Store | str) -> DataFrame:
                .agg(F.sum("paid").cast(MONEY_SUM).alias("revenue"),
                     F.sum("qty").cast("bigint").alias("units"),
                     F.count_distinct("customer_id").alias("buyers")))
-    ranked = rank_within(grouped, [], [F.col("revenue").desc()])
+    ranked = distributed_rank(grouped, "revenue")
     return ranked.select("artist_id", "artist_name", "revenue", "units", "buyers", "rank")
 
 
@@ -302,6 +302,6 @@ def album_revenue_rank(spark: SparkSession, store: Store | str) -> DataFrame:
                .agg(F.sum("paid").cast(MONEY_SUM).alias("revenue"),
                     F.sum("qty").cast("bigint").alias("units"),
                     F.count("track_id").alias("tracks_sold")))
-    ranked = rank_within(grouped, [], [F.col("revenue").desc()])
+    ranked = distributed_rank(grouped, "revenue")
     return ranked.select("album_id", "title", "artist_id", "revenue", "units", "tracks_sold",
                          "rank")
