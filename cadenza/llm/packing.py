@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import written
-from cadenza.llm.tokens import ByteLevelEncoder
+from cadenza.llm.tokens import byte_level_encoder
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -106,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
     """One row per piece of a document: ``doc_id, piece, start, length, ids_crc32``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ByteLevelEncoder(tokenizer)
+        encoder = byte_level_encoder(tokenizer)
         for batch in batches:
             rows = []
             doc_ids = batch.column(0).to_pylist()

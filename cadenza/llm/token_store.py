@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.tokens import PieceEncoder
+from cadenza.llm.tokens import PieceEncoder, piece_encoder
 
 DICTIONARY_BYTES = 110_000
 # Documents whose ids the dictionary is trained on: the first by a hash of their id.
@@ -68,7 +68,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
     del encoder, sample
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary))
         partition, shard = TaskContext.get().partitionId(), 0
         doc_ids, counts, frames, size = [], [], [], 0

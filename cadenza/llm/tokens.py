@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -114,3 +115,15 @@ class PieceEncoder:
             self._known[piece] = np.array(found.ids, dtype="<u4").tobytes()
         for parts in cut:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, parts)), dtype="<u4")
+
+
+@lru_cache(maxsize=1)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    """The worker's encoder for a file, kept from task to task."""
+    return ByteLevelEncoder(path)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(path: str) -> PieceEncoder:
+    """The worker's encoder for a file, kept from task to task with the pieces it knows."""
+    return PieceEncoder(path)
