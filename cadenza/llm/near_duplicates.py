@@ -10,7 +10,9 @@ as with independent hash functions, at a cost near the size of the set.
 Documents that agree in a whole band of coordinates are compared on their full sets. Equal
 sets are one class from the start, and within a bucket every class is compared with the
 bucket's first one only. Classes that this leaves apart, though they share a bucket, are
-compared by their sketches inside blocks, and those that could be similar on full sets.
+compared inside blocks: by their sketches first, then by how many shingles fall in each cell
+of a small histogram. Cells that differ prove a difference of the sets, so this rules out most
+pairs just below the threshold and no pair above it. The rest are compared on full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIZE = BANDS * BAND_ROWS
 # A pair this far below the threshold by its sketches is not compared on full sets: more
 # than four standard deviations of the estimate.
 MARGIN = 0.09
+# Cells of the histogram of a set; counts end at 255, which only makes sets look more alike.
+CELLS = 512
 # Classes of a bucket that meet in one task, per side.
 BLOCK = 2_000
 
@@ -70,10 +74,24 @@ def sketches(sets: list[np.ndarray], size: int = SIZE) -> np.ndarray:
     return out.reshape(len(sets), size)
 
 
+def histogram(one: np.ndarray) -> bytes:
+    """How many elements of a set fall in each cell, one byte a cell."""
+    cells = (mix(one, 23) % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def could_reach(percent: int, size: int, cells: np.ndarray, sizes: np.ndarray,
+                others: np.ndarray) -> np.ndarray:
+    """Whether a set of ``size`` elements may be similar enough to each of ``others``: the
+    sets differ in at least as many elements as their histograms do."""
+    apart_by = np.abs(others.astype(np.int16) - cells).sum(axis=1, dtype=np.int64)
+    return 100 * (size + sizes - apart_by) >= percent * (size + sizes + apart_by)
+
+
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     """Per document ``doc_id``, ``n_shingles``, ``digest`` (equal for equal sets), ``sketch``
-    (one byte a coordinate), and one hash per band in ``bands``; without words the last
-    two are null."""
+    (one byte a coordinate, then one byte a histogram cell), and one hash per band in
+    ``bands``; without words the last three are null."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale = mix(np.arange(BAND_ROWS, dtype=np.uint64), 9) | np.uint64(1)
@@ -91,7 +109,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
                     digests.append(b"".join(int(mix(one, seed).sum(dtype=np.uint64)).to_bytes(
                         8, "little") for seed in (21, 22)) if len(one) else None)
                     sketch, band = next(found) if len(one) else (None, None)
-                    short.append(None if sketch is None else sketch.tobytes())
+                    short.append(None if sketch is None else sketch.tobytes() + histogram(one))
                     keys.append(band)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(list(map(len, sets)), type=pa.int64()),
@@ -149,10 +167,10 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             .select("a", "b", "one", "other").mapInArrow(similar, "a long, b long"))
 
 
-def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, least: float,
+def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, percent: int,
           nearest_only: bool) -> DataFrame:
     """Pairs of classes that share a bucket (``band``, ``doc_id``) but no component and that
-    could be similar by their sketches. In every bucket, the classes outside its most
+    could be similar by their sketches and histograms. In every bucket, the classes outside its most
     common component meet all others, in blocks. With ``nearest_only``, each meets just its
     best in a block."""
     placed = buckets.join(labels, buckets.doc_id == labels.id, "left").select(
@@ -168,23 +186,29 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, least: fl
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     sides = (members.filter("component <> main").select(
         "band", F.col("own").alias("x"), F.explode(every).alias("y"), F.lit(True).alias("asks"),
-        "place", "doc_id", "component", "sketch")
+        "place", "doc_id", "component", "n_shingles", "sketch")
         .union(members.select("band", F.explode(every).alias("x"), F.col("own").alias("y"),
-                              F.lit(False), "place", "doc_id", "component", "sketch")))
+                              F.lit(False), "place", "doc_id", "component", "n_shingles", "sketch")))
+
+    least = percent / 100 - MARGIN
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids, parts = table.column("doc_id").to_numpy(), table.column("component").to_numpy()
         rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8
-                             ).reshape(len(ids), SIZE)
+                             ).reshape(len(ids), SIZE + CELLS)
+        rows, cells = rows[:, :SIZE], rows[:, SIZE:]
+        sizes = table.column("n_shingles").to_numpy()
         place, found = table.column("place")[0].as_py(), []
         for at in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (parts != parts[at]))
             same = rows[others] == rows[at]
             alike = same.mean(axis=1)
             near = alike >= least
+            near[near] = could_reach(percent, sizes[at], cells[at], sizes[others[near]],
+                                     cells[others[near]])
             if nearest_only and near.any():
-                near = np.arange(len(alike)) == alike.argmax()
+                near = np.arange(len(alike)) == np.where(near, alike, 0).argmax()
             elif near.any():
                 # A pair in several buckets counts in the first of them.
                 bands = same[near].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
@@ -212,7 +236,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
     chosen = (prints.join(classes.select("class_id", F.col("digest").alias("of")),
                           (F.col("doc_id") == F.col("class_id")) & (F.col("digest") == F.col("of")))
-              .select("doc_id", "sketch", "bands"))
+              .select("doc_id", "n_shingles", "sketch", "bands"))
 
     # Buckets of one class are dropped at once; few others remain.
     banded = chosen.select("doc_id", F.posexplode("bands").alias("place", "band"))
@@ -220,14 +244,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
               .filter("first <> last").select("band", "first"))
     buckets = written(banded.join(firsts, "band").distinct(), "buckets")
     alike = written(chosen.join(buckets.select("doc_id").distinct(), "doc_id")
-                    .groupBy("doc_id").agg(F.first("sketch").alias("sketch")), "sketches")
+                    .groupBy("doc_id").agg(F.max_by("n_shingles", "sketch").alias("n_shingles"),
+                                           F.max("sketch").alias("sketch")), "sketches")
     tried = written(buckets.filter("first <> doc_id")
                     .select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
                     "candidates")
     links = written(confirmed(tried, docs, words, percent), "confirmed")
-    least = percent / 100 - MARGIN
     for nearest_only in (True, False):
-        more = written(apart(buckets, alike, components(links), least, nearest_only)
+        more = written(apart(buckets, alike, components(links), percent, nearest_only)
                        .join(tried, ["a", "b"], "left_anti"), "candidates")
         tried = tried.union(more)
         links = links.union(written(confirmed(more, docs, words, percent), "confirmed"))
