@@ -3,10 +3,11 @@ an exact quantile or an exact frequency table is too costly at scale."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.sketches import frequent_items
 from cadenza.sources.store import Store
 
 
@@ -34,18 +35,18 @@ def approx_invoice_total_quantiles(spark: SparkSession, store: Store | str,
 
 
 def approx_top_tracks(spark: SparkSession, store: Store | str, share: float = 0.01,
-                      counters: int = 2000) -> DataFrame:
-    """Tracks on at least ``share`` of all invoice lines, with line-count estimates,
-    from per-task summaries of ``counters`` entries.
-
-    Estimates undercount by at most M / (counters + 1) of the M lines; a track is
-    reported when its estimate reaches ``share`` x M less that bound, so every
-    track at or above the share is found and none far below it is.
+                      tracked: int = 10_000) -> DataFrame:
+    """Tracks on at least ``share`` of all invoice lines, with line-count estimates, from a
+    frequent-items sketch that tracks up to ``tracked`` tracks.
+
+    Estimates are off by at most 3.5 / ``tracked`` of all lines. A track is reported when
+    its estimate reaches the share less that error, so every track at or above the share
+    is found and none far below it is. No more than 1 / ``share`` tracks can reach the
+    share; the sketch is asked for twice as many.
     """
     s = Store.of(spark, store)
-    lines = s.lines().select("track_id")
-    total = lines.agg(F.count(F.lit(1)).alias("m")).scalar()
-    threshold = total * (F.lit(share) - F.lit(1.0) / (counters + 1))
-    return (frequent_items(lines, "track_id", counters)
-            .filter(F.col("estimate") >= threshold)
-            .select("track_id", F.col("estimate").alias("line_count_estimate")))
+    top = F.expr(f"approx_top_k(track_id, {math.ceil(2 / share)}, {tracked})")
+    found = s.lines().agg(F.count(F.lit(1)).alias("lines"), top.alias("top"))
+    return (found.select("lines", F.explode("top").alias("t"))
+            .filter(F.col("t.count") >= F.col("lines") * (share - 3.5 / tracked))
+            .select(F.col("t.item").alias("track_id"), F.col("t.count").alias("line_count_estimate")))

@@ -87,3 +87,25 @@ def genre_association_rules(spark: SparkSession, store: Store | str,
     s = Store.of(spark, store)
     return association_rules(_genre_items(s), "invoice_id", "genre_id", min_support,
                              min_confidence)
+
+
+def playlist_co_listing(spark: SparkSession, store: Store | str) -> DataFrame:
+    """Do curated playlists predict baskets? For every pair of tracks that share a playlist
+    or an invoice: playlists listing both, invoices holding both, and the invoices that
+    chance alone would give (baskets with one x baskets with the other / all baskets)."""
+    s = Store.of(spark, store)
+    items = _line_tracks(s).distinct()
+    listed = (pair_counts(s.raw("playlist_track"), "playlist_id", "track_id")
+              .withColumnRenamed("invoice_count", "playlist_count"))
+    bought = pair_counts(items, "invoice_id", "track_id")
+    baskets = items.groupBy("track_id").agg(F.count(F.lit(1)).alias("n"))
+    total = items.agg(F.count_distinct("invoice_id")).scalar()
+    first = baskets.select(F.col("track_id").alias("item_a"), F.col("n").alias("n_a"))
+    second = baskets.select(F.col("track_id").alias("item_b"), F.col("n").alias("n_b"))
+    expected = F.try_divide(F.col("n_a").cast("double") * F.col("n_b"), total)
+    return (listed.join(bought, ["item_a", "item_b"], "full")
+            .join(first, "item_a", "left").join(second, "item_b", "left")
+            .select(F.col("item_a").alias("track_a"), F.col("item_b").alias("track_b"),
+                    F.coalesce("playlist_count", F.lit(0)).alias("playlist_count"),
+                    F.coalesce("invoice_count", F.lit(0)).alias("invoice_count"),
+                    F.coalesce(expected, F.lit(0.0)).alias("expected_invoices")))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import approximate, baskets, churn, customers, geography, quality
+from cadenza.plans import approximate, baskets, churn, customers, geography, models, quality
 from cadenza.plans import products, rankings, reconciliation
 from cadenza.session import stable_output_dir
+from cadenza.sources.schemas import TABLES
 from cadenza.sources.snapshot import load_snapshot
 from cadenza.sources.store import Store
 
@@ -78,6 +80,16 @@ ANALYSES: dict[str, Analysis] = {
     "approx_distinct_buyers_by_country": approximate.approx_distinct_buyers_by_country,
     "approx_invoice_total_quantiles": approximate.approx_invoice_total_quantiles,
     "approx_top_tracks": approximate.approx_top_tracks,
+    "store_quality_report": quality.store_quality_report,
+    "album_release_year_column": quality.album_release_year_column,
+    "playlist_co_listing": baskets.playlist_co_listing,
+    "market_genre_similarity": geography.market_genre_similarity,
+    "genre_next_purchase": customers.genre_next_purchase,
+    "discount_acquisition_impact": customers.discount_acquisition_impact,
+    "churn_risk_model": models.churn_risk_model,
+    "lifetime_value_forecast": models.lifetime_value_forecast,
+    "customer_segments": models.customer_segments,
+    "track_recommendations": models.track_recommendations,
 }
 
 
@@ -95,29 +107,47 @@ def _done(spark: SparkSession, folder: str) -> bool:
     return fs.exists(marker)
 
 
-def analysis_report_run(spark: SparkSession, store: str, output: str | None = None,
+def _input_version(s: Store) -> str:
+    """A name for the present state of the store's files, from their paths, sizes and
+    modification times; a new name each time for a store that is not read from files."""
+    files = [file for name in TABLES for file in s.raw(name).inputFiles()]
+    if not files:
+        return uuid.uuid4().hex
+    # Only the listing is read: the files' content is not selected.
+    listed = s.spark.read.format("binaryFile").load(files)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return f"input{listed.agg(F.sum(mark)).first()[0]}"
+
+
+def _written(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> bool:
+    """Write ``make()`` to ``folder`` unless a finished result is there; whether it ran."""
+    if _done(spark, folder):
+        return False
+    make().write.mode("overwrite").parquet(folder)
+    return True
+
+
+def analysis_report_run(spark: SparkSession, store: Store | str, output: str | None = None,
                         analyses: Mapping[str, Analysis] | None = None) -> DataFrame:
-    """Run every analysis and write each result to ``output/<name>`` as Parquet.
+    """Run every analysis and write each result as Parquet to a folder of its own.
 
-    An analysis whose folder already holds a committed result is not run again,
-    so a run stopped part-way resumes where it stopped. Returns one row per
-    analysis: its name, whether it ran now or was already written, and its rows.
+    The folders lie below one that stands for the present state of the input files. A run
+    that was stopped resumes where it stopped as long as the files are the same; once a
+    table has changed, every analysis runs again and earlier results stay as they are. The
+    current invoices and lines are cleaned once and shared. Returns one row per analysis:
+    its name, whether it ran now or was already written, its folder and its rows.
     """
     s = Store.of(spark, store)
-    target = output or stable_output_dir(spark, "analysis-report", store)
+    target = output or stable_output_dir(spark, "analysis-report", s.folder or "tables")
+    target = f"{target}/{_input_version(s)}"
+    _written(spark, f"{target}/current/invoice", s.invoices)
+    _written(spark, f"{target}/current/line", s.lines)
+    shared = s.with_current(spark.read.parquet(f"{target}/current/invoice"),
+                            spark.read.parquet(f"{target}/current/line"))
     status = []
     for name, analysis in (analyses or ANALYSES).items():
         folder = f"{target}/{name}"
-        state = "already written"
-        if not _done(spark, folder):
-            analysis(spark, s).write.mode("overwrite").parquet(folder)
-            state = "written"
-        status.append((name, state, folder))
-    runs = spark.createDataFrame(status, "analysis string, status string, folder string")
-    counts = [spark.read.parquet(folder).select(F.lit(name).alias("analysis"))
-              .groupBy("analysis").count() for name, _, folder in status]
-    rows = counts[0]
-    for part in counts[1:]:
-        rows = rows.unionByName(part)
-    return runs.join(rows.withColumnRenamed("count", "rows"), "analysis", "left") \
-        .select("analysis", "status", "folder", F.coalesce("rows", F.lit(0)).alias("rows"))
+        ran = _written(spark, folder, lambda: analysis(spark, shared))
+        status.append((name, "written" if ran else "already written", folder,
+                       spark.read.parquet(folder).count()))
+    return spark.createDataFrame(status, "analysis string, status string, folder string, rows long")

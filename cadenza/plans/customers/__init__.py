@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,10 +159,12 @@ def tenure_segments(spark: SparkSession, store: Store | str) -> DataFrame:
               .agg(whole_months(F.min("invoice_date"), F.max("invoice_date")).alias("tenure"),
                    F.sum(F.col("total") * repeats).alias("sales"),
                    F.sum("qty").alias("items")))
-    stats = groups.agg(F.sum("tenure").alias("t"), F.count(F.lit(1)).alias("n"))
-    tenure_sum, group_count = stats.select("t").scalar(), stats.select("n").scalar()
+    # One row per customer feeds both the mean and the split.
+    ensure_checkpoint_dir(spark)
+    groups = groups.checkpoint()
+    stats = groups.agg(F.struct(F.sum("tenure").alias("sum"), F.count(F.lit(1)).alias("n"))).scalar()
     # tenure > mean tenure, compared exactly in integers: tenure * n > sum of tenures.
-    category = F.when(F.col("tenure") * group_count > tenure_sum, "Long-term Customer") \
+    category = F.when(F.col("tenure") * stats["n"] > stats["sum"], "Long-term Customer") \
         .otherwise("Short-term Customer")
     return (groups.withColumn("category", category).groupBy("category")
             .agg(F.sum("sales").cast(MONEY_SUM).alias("total_spending"),
@@ -337,3 +339,69 @@ def employee_sales_performance(spark: SparkSession, store: Store | str) -> DataF
                     F.sum("spent").cast(MONEY_SUM).alias("revenue")))
     return (per_rep.join(staff, "employee_id", "left")
             .select("employee_id", "employee_name", "year", "invoices", "customers", "revenue"))
+
+
+def genre_next_purchase(spark: SparkSession, store: Store | str) -> DataFrame:
+    """Which genres follow which from one purchase day of a customer to the next: how often,
+    with what probability and lift, and after how many days on average. Days on which no
+    track of a known genre was bought are passed over."""
+    s = Store.of(spark, store)
+    invoices = s.invoices().filter(F.col("customer_id").isNotNull()).select(
+        "invoice_id", "customer_id", F.to_date("invoice_date").alias("day"))
+    tracks = s.tracks().filter(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
+    # A day's genres are bounded by the genre table, which does not grow.
+    days = (s.lines().join(tracks, "track_id").select("invoice_id", "genre_id").distinct()
+            .join(invoices, "invoice_id").groupBy("customer_id", "day")
+            .agg(F.collect_set("genre_id").alias("genres")))
+    following = Window.partitionBy("customer_id").orderBy("day")
+    steps = (days.select("day", "genres", F.lead("day").over(following).alias("next_day"),
+                         F.lead("genres").over(following).alias("next_genres"))
+             .filter(F.col("next_day").isNotNull()))
+    ensure_checkpoint_dir(spark)
+    steps = steps.checkpoint()
+    total = steps.agg(F.count(F.lit(1))).scalar()
+    before = (steps.select(F.explode("genres").alias("from_genre")).groupBy("from_genre")
+              .agg(F.count(F.lit(1)).alias("n_from")))
+    after = (steps.select(F.explode("next_genres").alias("to_genre")).groupBy("to_genre")
+             .agg(F.count(F.lit(1)).alias("n_to")))
+    pairs = (steps.select(F.datediff("next_day", "day").alias("gap"), "next_genres",
+                          F.explode("genres").alias("from_genre"))
+             .select("gap", "from_genre", F.explode("next_genres").alias("to_genre"))
+             .groupBy("from_genre", "to_genre")
+             .agg(F.count(F.lit(1)).alias("transitions"), F.avg("gap").alias("mean_gap_days")))
+    probability = F.col("transitions") / F.col("n_from")
+    return (pairs.join(before, "from_genre").join(after, "to_genre")
+            .select("from_genre", "to_genre", "transitions", probability.alias("probability"),
+                    (probability / (F.col("n_to") / total)).alias("lift"), "mean_gap_days"))
+
+
+def discount_acquisition_impact(spark: SparkSession, store: Store | str, days: int = 180,
+                                as_of: dt.date | str = "2021-01-01") -> DataFrame:
+    """Do customers won with a discount come back? Per year of the first purchase and
+    whether any of its lines was below list price: new customers, how many bought again
+    within ``days`` days, and what they spent first and then. Customers whose follow-up
+    does not end before ``as_of`` are left out."""
+    s = Store.of(spark, store)
+    invoices = s.invoices().filter(F.col("customer_id").isNotNull()).select(
+        "invoice_id", "customer_id", F.to_date("invoice_date").alias("day"), "total")
+    first = (invoices.groupBy("customer_id").agg(F.min("day").alias("first_day"))
+             .filter(F.date_add("first_day", days) < F.lit(as_of).cast("date")))
+    known = (invoices.join(first, "customer_id")
+             .filter(F.col("day") <= F.date_add("first_day", days)))
+    prices = s.tracks().select("track_id", F.col("unit_price").alias("list_price"))
+    cheaper = (s.lines().select("invoice_id", "track_id", "unit_price").join(prices, "track_id")
+               .filter("unit_price < list_price").select("invoice_id").distinct()
+               .withColumn("cheaper", F.lit(True)))
+    starts = F.col("day") == F.col("first_day")
+    per = (known.join(cheaper, "invoice_id", "left").groupBy("customer_id", "first_day")
+           .agg(F.coalesce(F.bool_or(starts & F.col("cheaper")), F.lit(False)).alias("discounted"),
+                F.bool_or(~starts).alias("returned"),
+                F.sum(F.when(starts, F.col("total"))).alias("first_spend"),
+                F.sum(F.when(~starts, F.col("total"))).alias("later_spend")))
+    return (per.groupBy(F.year("first_day").alias("first_year"), "discounted")
+            .agg(F.count(F.lit(1)).alias("new_customers"), F.count_if("returned").alias("returned"),
+                 F.sum("first_spend").alias("first_spend"), F.sum("later_spend").alias("later_spend"))
+            .select("first_year", "discounted", "new_customers", "returned",
+                    (F.col("returned") / F.col("new_customers")).alias("return_rate"),
+                    *[F.coalesce(c, F.lit(0)).cast(MONEY_SUM).alias(c)
+                      for c in ("first_spend", "later_spend")]))

@@ -9,12 +9,13 @@ groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions import month_start, rounded_ratio
 from cadenza.functions.text import folded, trimmed_lower
+from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.store import Store
 
 MONEY_SUM = T.DecimalType(38, 2)
@@ -164,3 +165,42 @@ def text_variant_report(spark: SparkSession, store: Store | str) -> DataFrame:
                  F.sum("n").alias("rows"), F.count(F.lit(1)).alias("_spellings"))
             .filter(F.col("_spellings") >= 2)
             .drop("_spellings"))
+
+
+def market_genre_similarity(spark: SparkSession, store: Store | str) -> DataFrame:
+    """How alike the tastes of two billing countries are: the cosine of their
+    catalogue-priced sales per genre (NULL if a market has no sales), and how many genres
+    are in the top three of both. Markets and genres are few, so only the sales per market
+    and genre are compared, never lines."""
+    s = Store.of(spark, store)
+    markets = s.invoices().filter(F.col("billing_country").isNotNull()).select(
+        "invoice_id", F.col("billing_country").alias("market"))
+    tracks = s.tracks().select("track_id", "genre_id", F.col("unit_price").alias("list_price"))
+    per_track = (s.lines().join(markets, "invoice_id").groupBy("market", "track_id")
+                 .agg(F.sum("quantity").alias("units")))
+    sales = (per_track.join(tracks, "track_id").join(s.genres().select("genre_id"), "genre_id")
+             .groupBy("market", "genre_id")
+             .agg(F.sum(F.col("list_price") * F.col("units")).alias("sales")))
+    ranked = sales.select(
+        "market", "genre_id", F.col("sales").cast("double").alias("sales"),
+        (F.rank().over(Window.partitionBy("market").orderBy(F.desc("sales"))) <= 3).alias("top"))
+    ensure_checkpoint_dir(spark)
+    ranked = ranked.checkpoint()
+    norms = ranked.groupBy("market").agg(F.sqrt(F.sum(F.col("sales") * F.col("sales"))).alias("norm"))
+    a = norms.select(F.col("market").alias("market_a"), F.col("norm").alias("norm_a"))
+    b = norms.select(F.col("market").alias("market_b"), F.col("norm").alias("norm_b"))
+    both = (ranked.select(F.col("market").alias("market_a"), "genre_id",
+                          F.col("sales").alias("sales_a"), F.col("top").alias("top_a"))
+            .join(ranked.select(F.col("market").alias("market_b"), "genre_id",
+                                F.col("sales").alias("sales_b"), F.col("top").alias("top_b")),
+                  "genre_id")
+            .filter("market_a < market_b").groupBy("market_a", "market_b")
+            .agg(F.sum(F.col("sales_a") * F.col("sales_b")).alias("product"),
+                 F.count_if(F.col("top_a") & F.col("top_b")).alias("shared")))
+    # Markets without a common genre are pairs too.
+    return (a.join(b, F.col("market_a") < F.col("market_b"))
+            .join(both, ["market_a", "market_b"], "left")
+            .select("market_a", "market_b",
+                    F.try_divide(F.coalesce("product", F.lit(0.0)), F.col("norm_a") * F.col("norm_b"))
+                    .alias("similarity"),
+                    F.coalesce("shared", F.lit(0)).alias("shared_top_genres")))

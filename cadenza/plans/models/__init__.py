@@ -72,7 +72,7 @@ def _value_model(s: Store, start, end):
     """A model of spend in [start, end) learnt from the history before ``start``,
     over every customer with such history. Absolute loss, as the forecast is
     judged by its absolute error."""
-    past = customer_history(s, start)
+    past = customer_history(s, start, STATIONARY)
     target = (s.invoices().filter((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
               .groupBy("customer_id").agg(F.sum("total").cast("double").alias("label")))
     rows = past.join(target, "customer_id", "left").fillna(0.0, subset=["label"])
@@ -100,7 +100,7 @@ def lifetime_value_forecast(spark: SparkSession, store: Store | str,
     s = Store.of(spark, store)
     end = as_of_date(s, as_of).cast("timestamp_ntz")
     model = _value_model(s, _horizon_start(end, horizon_months), end)
-    now = customer_history(s, end)
+    now = customer_history(s, end, ("spend", *STATIONARY))
     return (model.transform(now)
             .select("customer_id",
                     F.col("spend").cast(T.DecimalType(38, 2)).alias("spend_to_date"),
@@ -124,7 +124,7 @@ def lifetime_value_backtest(spark: SparkSession, store: Store | str,
     model = _value_model(s, _horizon_start(start, horizon_months), start)
     actual = (s.invoices().filter((F.col("invoice_date") >= start) & (F.col("invoice_date") < end))
               .groupBy("customer_id").agg(F.sum("total").cast("double").alias("label")))
-    rows = customer_history(s, start).join(actual, "customer_id", "left") \
+    rows = customer_history(s, start, STATIONARY).join(actual, "customer_id", "left") \
         .fillna(0.0, subset=["label"])
     return model.transform(rows).agg(
         F.count(F.lit(1)).alias("customers"),
@@ -137,14 +137,15 @@ def customer_segments(spark: SparkSession, store: Store | str, k: int = 6,
     """Behavioural segments of buying customers by k-means over standardised
     recency, tenure, frequency, spend and home country (one-hot)."""
     s = Store.of(spark, store)
-    history = customer_history(s, as_of_date(s, as_of).cast("timestamp_ntz")) \
+    behaviour = ["recency_days", "tenure_days", "log_invoices", "log_spend", "avg_order",
+                 "invoices_365d"]
+    history = customer_history(s, as_of_date(s, as_of).cast("timestamp_ntz"),
+                               ("invoices", "spend", *behaviour)) \
         .fillna("unknown", subset=["country"])
     # Fitting reads the rows once per stage and per k-means pass; read them from a
     # checkpoint instead of recomputing the invoice aggregation each time.
     ensure_checkpoint_dir(spark)
     history = history.checkpoint()
-    behaviour = ["recency_days", "tenure_days", "log_invoices", "log_spend", "avg_order",
-                 "invoices_365d"]
     stages = [StringIndexer(inputCol="country", outputCol="_country_ix", handleInvalid="keep"),
               OneHotEncoder(inputCols=["_country_ix"], outputCols=["_country"]),
               VectorAssembler(inputCols=behaviour, outputCol="_behaviour"),

@@ -32,10 +32,12 @@ class Store:
     """Named DataFrames of one store, read with declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None,
+                 current: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else None
         self._frames = dict(frames or {})
+        self._current = dict(current or {})
 
     @classmethod
     def of(cls, spark: SparkSession, source: Store | str) -> Store:
@@ -49,6 +51,17 @@ class Store:
         """A store over in-memory DataFrames; absent tables are empty."""
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> Store:
+        """A store over the tables of a catalog database; tables it lacks are empty."""
+        names = [name for name in TABLES if spark.catalog.tableExists(f"{database}.{name}")]
+        return cls(spark, None, {name: spark.table(f"{database}.{name}") for name in names})
+
+    def with_current(self, invoices: DataFrame, lines: DataFrame) -> Store:
+        """The same store with its two current views read from given tables, so that many
+        analyses share one cleaning of the raw ones."""
+        return Store(self.spark, self.folder, self._frames, {"invoice": invoices, "line": lines})
+
     def path(self, name: str) -> str:
         if self.folder is None:
             raise ValueError("this store has no folder")
@@ -68,6 +81,8 @@ class Store:
 
     def invoices(self) -> DataFrame:
         """Current invoice headers: per invoice_id the row with the latest recorded_at."""
+        if "invoice" in self._current:
+            return self._current["invoice"]
         return latest_version(self.raw("invoice"), "invoice_id", F.col("recorded_at"))
 
     def lines(self) -> DataFrame:
@@ -79,6 +94,8 @@ class Store:
         many times nor an invoice with a large share of all lines lands whole in
         one task.
         """
+        if "line" in self._current:
+            return self._current["line"]
         return self.raw("invoice_line").dropDuplicates(["invoice_id", "invoice_line_id"])
 
     def customers(self) -> DataFrame:

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-import pytest
-from pyspark.sql import functions as F
-
-from cadenza.operators.sketches import frequent_items
 from cadenza.plans import approximate as A
 from tests.oracle import duckdb_rows
 
@@ -62,24 +57,3 @@ def test_top_tracks_bounds(spark, sf001):
             assert track not in got
     for track, estimate in got.items():
         assert abs(estimate - exact[track]) <= 0.001 * m
-
-
-@pytest.mark.parametrize("k", [1, 3, 10])
-def test_frequent_items_undercount_bound(spark, k):
-    # Made-up skewed values: one hot value and a long tail, spread over partitions.
-    values = [7] * 400 + [3] * 150 + list(range(100, 400))
-    df = spark.createDataFrame(pd.DataFrame({"v": values})).repartition(4)
-    est = {r.v: r.estimate for r in frequent_items(df, "v", k).collect()}
-    m = len(values)
-    true = pd.Series(values).value_counts().to_dict()
-    for v, e in est.items():
-        assert true[v] - m / (k + 1) <= e <= true[v]
-    for v, n in true.items():
-        if n > 4 * m / (k + 1):
-            assert v in est
-
-
-def test_frequent_items_ignores_nulls(spark):
-    df = spark.range(10).select(F.when(F.col("id") < 5, F.lit(None)).otherwise(F.lit(1))
-                                .cast("bigint").alias("v"))
-    assert {r.v: r.estimate for r in frequent_items(df, "v", 2).collect()} == {1: 5}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,3 +58,29 @@ def test_report_run_resumes(spark, sf0001, scratch):
     again = {r.analysis: r for r in analysis_report_run(spark, sf0001, out, subset).collect()}
     assert {r.status for r in again.values()} == {"already written"}
     assert {k: r.rows for k, r in again.items()} == {k: r.rows for k, r in first.items()}
+
+
+def test_report_run_follows_changed_tables(spark, sf0001, scratch):
+    store = f"{scratch}/store"
+    shutil.copytree(sf0001, store)
+    subset = {"country_count": geography.country_count}
+    first = analysis_report_run(spark, store, f"{scratch}/report", subset).first()
+    customers = pq.read_table(f"{store}/store_customer.parquet")
+    pq.write_table(customers.slice(0, 0), f"{store}/store_customer.parquet")
+    second = analysis_report_run(spark, store, f"{scratch}/report", subset).first()
+    assert second.status == "written" and second.folder != first.folder
+    assert spark.read.parquet(first.folder).first()[0] > 0
+    assert spark.read.parquet(second.folder).first()[0] == 0
+
+
+def test_report_run_resumes_after_a_failed_analysis(spark, sf0001, scratch):
+    def fails(*_):
+        raise RuntimeError("stopped")
+
+    subset = {"country_count": geography.country_count, "genre_sales_rank": fails}
+    with pytest.raises(RuntimeError):
+        analysis_report_run(spark, sf0001, f"{scratch}/report", subset)
+    subset["genre_sales_rank"] = rankings.genre_sales_rank
+    states = {r.analysis: r.status
+              for r in analysis_report_run(spark, sf0001, f"{scratch}/report", subset).collect()}
+    assert states == {"country_count": "already written", "genre_sales_rank": "written"}

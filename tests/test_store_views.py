@@ -52,3 +52,12 @@ def test_hot_invoice_joins_whole(spark):
     joined = s.lines().join(s.invoices(), "invoice_id")
     per_invoice = {r.invoice_id: r["count"] for r in joined.groupBy("invoice_id").count().collect()}
     assert per_invoice == {1: 300, 2: 1, 3: 1}
+
+
+def test_store_reads_catalog_tables(spark, sf0001):
+    folder = Store.of(spark, sf0001)
+    spark.sql("CREATE DATABASE IF NOT EXISTS music_shop")
+    spark.sql("CREATE OR REPLACE VIEW music_shop.genre AS SELECT 1L AS genre_id, 'Rock' AS name")
+    store = Store.from_catalog(spark, "music_shop")
+    assert store.genres().collect() == [(1, "Rock")]
+    assert store.raw("invoice").isEmpty() and store.invoices().columns == folder.invoices().columns
