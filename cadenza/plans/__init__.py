@@ -13,7 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 _SUBJECTS = ("geography", "rankings", "customers", "churn", "baskets", "quality",
-             "reconciliation", "approximate", "catalogue", "products")
+             "reconciliation", "approximate", "catalogue", "products", "retention")
 
 
 def check_sql(name: str) -> str:

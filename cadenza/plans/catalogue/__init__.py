@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.plans import approximate, baskets, churn, customers, geography, models, quality
-from cadenza.plans import products, rankings, reconciliation
+from cadenza.plans import products, rankings, reconciliation, retention
 from cadenza.session import stable_output_dir
 from cadenza.sources.schemas import TABLES
 from cadenza.sources.snapshot import load_snapshot
@@ -89,6 +89,9 @@ ANALYSES: dict[str, Analysis] = {
     "churn_risk_model": models.churn_risk_model,
     "lifetime_value_forecast": models.lifetime_value_forecast,
     "customer_segments": models.customer_segments,
+    "churn_risk_factors": retention.churn_risk_factors,
+    "segment_churn_value": retention.segment_churn_value,
+    "promotion_audience": rankings.promotion_audience,
     "track_recommendations": models.track_recommendations,
 }
 

@@ -67,14 +67,20 @@ def churn_rate_distinct_customers(spark: SparkSession, store: Store | str,
         churn_expression("early_customers", "late_customers").alias("churn_rate"))
 
 
-def _regional_counts(s: Store, key: str, early: Period, late: Period,
-                     null_safe: bool) -> DataFrame:
-    """Per region with an early invoice: E and L (invoices with a customer)."""
+def _regional_counts(s: Store, key: str, early: Period, late: Period, null_safe: bool,
+                     distinct_customers: bool = False) -> DataFrame:
+    """Per region with an early invoice: E and L (invoices with a customer, or the
+    distinct customers on them)."""
+    rows = (s.invoices().filter(_within(early) | _within(late))
+            .select(key, "customer_id", _within(early).alias("_early"), _within(late).alias("_late")))
+    if distinct_customers:
+        rows = rows.groupBy(key, "customer_id").agg(F.bool_or("_early").alias("_early"),
+                                                    F.bool_or("_late").alias("_late"))
     has_customer = F.col("customer_id").isNotNull()
-    counts = (s.invoices().filter(_within(early) | _within(late)).groupBy(key)
-              .agg(F.count_if(_within(early)).alias("_any_early"),
-                   F.count_if(_within(early) & has_customer).alias("early_invoices"),
-                   F.count_if(_within(late) & has_customer).alias("late_invoices"))
+    counts = (rows.groupBy(key)
+              .agg(F.count_if("_early").alias("_any_early"),
+                   F.count_if(F.col("_early") & has_customer).alias("early_invoices"),
+                   F.count_if(F.col("_late") & has_customer).alias("late_invoices"))
               .filter(F.col("_any_early") > 0))
     if not null_safe:
         counts = counts.withColumn(
@@ -85,28 +91,33 @@ def _regional_counts(s: Store, key: str, early: Period, late: Period,
 
 def churn_by_region(spark: SparkSession, store: Store | str, key: str,
                     early: Period = EARLY, late: Period = LATE,
-                    null_safe: bool = False) -> DataFrame:
-    """Churn per value of a billing column (billing_country, billing_city, billing_state)."""
+                    null_safe: bool = False, distinct_customers: bool = False) -> DataFrame:
+    """Churn per value of a billing column (billing_country, billing_city, billing_state),
+    on invoices or, with ``distinct_customers``, on the customers who bought."""
     s = Store.of(spark, store)
-    return _regional_counts(s, key, early, late, null_safe).select(key, "churn_rate")
+    return _regional_counts(s, key, early, late, null_safe, distinct_customers).select(
+        key, "churn_rate")
 
 
 def churn_by_country(spark: SparkSession, store: Store | str, early: Period = EARLY,
-                     late: Period = LATE) -> DataFrame:
+                     late: Period = LATE, distinct_customers: bool = False) -> DataFrame:
     """Churn per billing country seen in the early period."""
-    return churn_by_region(spark, store, "billing_country", early, late)
+    return churn_by_region(spark, store, "billing_country", early, late,
+                           distinct_customers=distinct_customers)
 
 
 def churn_by_city(spark: SparkSession, store: Store | str, early: Period = EARLY,
-                  late: Period = LATE) -> DataFrame:
+                  late: Period = LATE, distinct_customers: bool = False) -> DataFrame:
     """Churn per billing city name; namesake cities in different countries merge."""
-    return churn_by_region(spark, store, "billing_city", early, late)
+    return churn_by_region(spark, store, "billing_city", early, late,
+                           distinct_customers=distinct_customers)
 
 
 def churn_by_state(spark: SparkSession, store: Store | str, early: Period = EARLY,
-                   late: Period = LATE) -> DataFrame:
+                   late: Period = LATE, distinct_customers: bool = False) -> DataFrame:
     """Churn per billing state; the NULL state always shows 100 when it has buyers."""
-    return churn_by_region(spark, store, "billing_state", early, late)
+    return churn_by_region(spark, store, "billing_state", early, late,
+                           distinct_customers=distinct_customers)
 
 
 def churn_by_state_null_safe(spark: SparkSession, store: Store | str, early: Period = EARLY,

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadenza.functions import days_between, full_name, month_start, rounded_ratio, whole_months
+from cadenza.functions import (days_between, full_name, month_start, paid_amount, rounded_ratio,
+                               whole_months)
 from cadenza.operators.ranking import count_below
 from cadenza.session import ensure_checkpoint_dir
 from cadenza.sources.store import Store
@@ -142,22 +143,28 @@ def multi_genre_customers(spark: SparkSession, store: Store | str,
             .filter(F.col("_genres") >= min_genres).select("name_of_customer"))
 
 
-def tenure_segments(spark: SparkSession, store: Store | str) -> DataFrame:
+def tenure_segments(spark: SparkSession, store: Store | str,
+                    measure: str = "header") -> DataFrame:
     """Long-term versus short-term buyers by whole months from first to last invoice.
 
     Groups are invoice customer ids (NULL is one group). Sales sum the header
-    total once per line (once for an invoice without lines), ``basket_size`` is
+    total once per line (once for an invoice without lines) or, with the measure
+    ``paid``, the money paid on the lines; ``basket_size`` is
     total units and ``frequency`` the number of customers in the segment. A group
     is long-term when its tenure is above the mean tenure of all groups.
     """
+    if measure not in ("header", "paid"):
+        raise ValueError("measure is 'header' or 'paid'")
     s = Store.of(spark, store)
     per_invoice = (s.lines().groupBy("invoice_id")
-                   .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("qty")))
+                   .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("qty"),
+                        F.sum(paid_amount()).alias("paid")))
     joined = s.invoices().join(per_invoice, "invoice_id", "left")
     repeats = F.greatest(F.coalesce(F.col("line_count"), F.lit(0)), F.lit(1))
+    sales = F.col("total") * repeats if measure == "header" else F.coalesce("paid", F.lit(0))
     groups = (joined.groupBy("customer_id")
               .agg(whole_months(F.min("invoice_date"), F.max("invoice_date")).alias("tenure"),
-                   F.sum(F.col("total") * repeats).alias("sales"),
+                   F.sum(sales).alias("sales"),
                    F.sum("qty").alias("items")))
     # One row per customer feeds both the mean and the split.
     ensure_checkpoint_dir(spark)

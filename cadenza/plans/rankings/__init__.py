@@ -13,12 +13,13 @@ map-side partial aggregate before anything is shuffled on ``track_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions import full_name, paid_amount, rounded_ratio
 from cadenza.operators.ranking import distributed_rank, first_per_group, rank_within, top_n
+from cadenza.session import ensure_checkpoint_dir, new_checkpoint_dir
 from cadenza.sources.store import Store
 
 MONEY_SUM = T.DecimalType(38, 2)
@@ -31,6 +32,13 @@ def _market_lines(s: Store, market: str) -> DataFrame:
     return s.lines().join(invoices, "invoice_id")
 
 
+def _line_value(measure: str) -> Column:
+    """Money of a line joined with its track's ``list_price``: 'catalogue' or 'paid'."""
+    if measure not in ("catalogue", "paid"):
+        raise ValueError("measure is 'catalogue' or 'paid'")
+    return paid_amount("list_price" if measure == "catalogue" else "unit_price")
+
+
 def _track_names(s: Store) -> DataFrame:
     """track_id with its track, artist and genre names; missing dimensions give NULL."""
     tracks = s.tracks().select("track_id", F.col("name").alias("track_name"), "album_id",
@@ -115,20 +123,20 @@ def genre_sales_rank_paid(spark: SparkSession, store: Store | str,
     return ranked.select("genre_id", "name", "sale_performance", "rank")
 
 
-def genre_share_in_market(spark: SparkSession, store: Store | str,
-                          market: str = "USA") -> DataFrame:
+def genre_share_in_market(spark: SparkSession, store: Store | str, market: str = "USA",
+                          measure: str = "catalogue") -> DataFrame:
     """Each genre's share of a market, with every artist who has a track in it.
 
-    Share = 100 x the genre's catalogue-priced sales in the market / the market's
-    summed header totals, to 2 places, dense-ranked. The two measures differ, so
-    shares need not sum to 100. Unknown and NULL genre ids form one NULL genre,
-    listed once with a NULL artist.
+    Share = 100 x the genre's sales in the market (at list price, or as paid with the
+    measure ``paid``) / the market's summed header totals, to 2 places, dense-ranked.
+    Sales and totals differ, so shares need not sum to 100. Unknown and NULL genre ids
+    form one NULL genre, listed once with a NULL artist.
     """
     s = Store.of(spark, store)
     denominator = (s.invoices().filter(F.col("billing_country") == market)
                    .agg(F.sum("total").alias("d")).scalar())
     genres = s.genres().select("genre_id", F.col("name").alias("genre_name"))
-    per_track_genre = (_market_genre_sales(s, market, "catalogue")
+    per_track_genre = (_market_genre_sales(s, market, measure)
                        .withColumnRenamed("genre_id", "track_genre_id"))
     per_genre = (per_track_genre
                  .join(genres, per_track_genre.track_genre_id == genres.genre_id, "left")
@@ -150,9 +158,10 @@ def genre_share_in_market(spark: SparkSession, store: Store | str,
             .select("genre_id", "genre_name", "artist_name", "percentage_contribution", "rk"))
 
 
-def genre_sales_outside_market(spark: SparkSession, store: Store | str,
-                               market: str = "USA") -> DataFrame:
-    """Catalogue-priced revenue, units and invoices per genre outside one market.
+def genre_sales_outside_market(spark: SparkSession, store: Store | str, market: str = "USA",
+                               measure: str = "catalogue") -> DataFrame:
+    """Revenue (at list price, or as paid with the measure ``paid``), units and invoices
+    per genre outside one market.
 
     Invoices with a NULL billing country are not outside; the comparison is on
     exact strings. Unknown and NULL track genres merge into one NULL genre.
@@ -167,7 +176,7 @@ def genre_sales_outside_market(spark: SparkSession, store: Store | str,
     lines = (s.lines().join(invoices, "invoice_id").join(tracks, "track_id")
              .join(genres, F.col("track_genre_id") == F.col("genre_id"), "left"))
     return (lines.groupBy("genre_id", "name")
-            .agg(F.sum(F.col("list_price") * F.col("quantity")).cast(MONEY_SUM)
+            .agg(F.sum(_line_value(measure)).cast(MONEY_SUM)
                  .alias("total_revenue_for_genre"),
                  F.sum("quantity").cast("bigint").alias("total_tracks_sold"),
                  F.count_distinct("invoice_id").alias("total_invoices"))
@@ -202,8 +211,49 @@ def albums_to_promote(spark: SparkSession, store: Store | str, market: str = "US
         "album_name", "artist_name", "genre_name", "total_sales")
 
 
-def top_customers_per_country(spark: SparkSession, store: Store | str, n: int = 5) -> DataFrame:
-    """The top n (first name, last name) per home country by catalogue-priced revenue.
+def promotion_audience(spark: SparkSession, store: Store | str, market: str = "USA",
+                       output: str | None = None) -> DataFrame:
+    """Whom to write to about each album to promote in a market: its customers who buy the
+    album's genre but own no track of the album, with what they spent on the genre.
+
+    Albums, artists and genres are compared by name, so namesakes count as the same. The
+    contact lists are written to ``output`` (by default a new folder below the checkpoint
+    root), one folder ``list=N`` per album, and returned together.
+    """
+    s = Store.of(spark, store)
+    ensure_checkpoint_dir(spark)
+    promoted = (albums_to_promote(spark, s, market).drop("total_sales")
+                .withColumn("list", F.monotonically_increasing_id()).checkpoint())
+    buyers = s.customers().filter(F.col("country") == market).select(
+        "customer_id", full_name().alias("name_of_customer"), "email")
+    invoices = s.invoices().select("invoice_id", "customer_id").join(
+        buyers.select("customer_id"), "customer_id", "left_semi")
+    per_track = (s.lines().join(invoices, "invoice_id").groupBy("customer_id", "track_id")
+                 .agg(F.sum(paid_amount()).alias("paid"))
+                 .join(s.tracks().select("track_id", "album_id", "genre_id"), "track_id"))
+    genres = s.genres().select("genre_id", F.col("name").alias("genre_name")).join(
+        promoted.select("genre_name"), "genre_name", "left_semi")
+    audience = (per_track.join(genres, "genre_id").groupBy("customer_id", "genre_name")
+                .agg(F.sum("paid").cast(MONEY_SUM).alias("genre_spend"))
+                .join(promoted, "genre_name"))
+    titles = (s.albums().select("album_id", F.col("title").alias("title"), "artist_id")
+              .join(s.artists().select("artist_id", "name"), "artist_id")
+              .join(promoted, (F.col("title") == F.col("album_name"))
+                    & F.col("name").eqNullSafe(F.col("artist_name"))).select("album_id", "list"))
+    owned = per_track.join(titles, "album_id").select("customer_id", "list").distinct()
+    path = output or new_checkpoint_dir(spark, "promotion-audience")
+    (audience.join(owned, ["customer_id", "list"], "left_anti").join(buyers, "customer_id")
+     .select("album_name", "artist_name", "genre_name", "customer_id", "name_of_customer", "email",
+             "genre_spend", "list").write.partitionBy("list").parquet(path))
+    columns = ("album_name string, artist_name string, genre_name string, customer_id long, "
+               "name_of_customer string, email string, genre_spend decimal(38,2)")
+    return spark.read.schema(columns).parquet(path).drop("list")
+
+
+def top_customers_per_country(spark: SparkSession, store: Store | str, n: int = 5,
+                              measure: str = "catalogue") -> DataFrame:
+    """The top n (first name, last name) per home country by revenue at list price, or as
+    paid with the measure ``paid``.
 
     Namesakes within a country merge. A group with no priced line, such as a
     customer who never bought, has NULL revenue and ranks after all others; ranks
@@ -212,10 +262,11 @@ def top_customers_per_country(spark: SparkSession, store: Store | str, n: int =
     s = Store.of(spark, store)
     invoices = s.invoices().select("invoice_id", "customer_id")
     per_pair = (s.lines().join(invoices, "invoice_id")
-                .groupBy("customer_id", "track_id").agg(F.sum("quantity").alias("units")))
+                .groupBy("customer_id", "track_id", "unit_price")
+                .agg(F.sum("quantity").alias("quantity")))
     tracks = s.tracks().select("track_id", F.col("unit_price").alias("list_price"))
     per_customer = (per_pair.join(tracks, "track_id").groupBy("customer_id")
-                    .agg(F.sum(F.col("list_price") * F.col("units")).alias("revenue")))
+                    .agg(F.sum(_line_value(measure)).alias("revenue")))
     groups = (s.customers().select("customer_id", "country", "first_name", "last_name")
               .join(per_customer, "customer_id", "left")
               .groupBy("country", "first_name", "last_name")
