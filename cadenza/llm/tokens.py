@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -63,6 +64,10 @@ class ByteLevelEncoder:
             yield np.array(ids, dtype="<u4")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def pieces(text: str) -> list[str]:
     """The text cut in front of every blank followed by a non-blank character; no token
     of a byte-level or word-level vocabulary reaches across such a cut."""
@@ -106,13 +111,14 @@ class PieceEncoder:
         # A special token's name in a text is found before words are; such texts go whole.
         cut = [[t] if any(s in t.lower() for s in self._special) else pieces(t) for t in texts]
         wanted = set().union(*cut)
-        new = list(wanted - self._known.keys())
+        # Not a difference of sets: that would walk through all known pieces each time.
+        new = [piece for piece in wanted if piece not in self._known]
         if len(self._known) + len(new) > PIECES_KEPT:
             self._known = {"": b""}
             new = list(wanted - {""})
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+            self._known[piece] = _packed(found.ids)
         for parts in cut:
             yield np.frombuffer(b"".join(map(self._known.__getitem__, parts)), dtype="<u4")
 
