@@ -28,8 +28,6 @@ STEPS = 1500
 CORRECTION = 0.02
 # Long pieces are priced above their share of a sequence: they have the fewest partners.
 LONG_FIRST = 1.05
-# A configuration emptier than this ends the method; best fit does better with the rest.
-FULL_ENOUGH = 0.9
 # Pieces of one length that are ranked together in a task.
 RANKED_TOGETHER = 100_000
 
@@ -57,14 +55,13 @@ def best_fit(left: np.ndarray, size: int) -> Plan:
         todo = int(left[length])
         while todo:
             room = next((r for r in range(length, size) if open_.get(r)), size)
-            content, copies = open_[room].popitem() if room < size else ((), todo)
-            placed = min(copies, todo)
-            if copies > placed and room < size:
+            each = min(todo, room // length)
+            content, copies = open_[room].popitem() if room < size else ((), todo // each)
+            placed = min(copies, todo // each)
+            if copies > placed:
                 open_[room][content] += copies - placed
-            each = min((todo // placed), room // length)
-            open_[room - each * length][content + (length,) * each] += todo // each if (
-                room == size) else placed
-            todo -= each * (todo // each if room == size else placed)
+            open_[room - each * length][content + (length,) * each] += placed
+            todo -= each * placed
     return [(content, n) for group in open_.values() for content, n in group.items()]
 
 
@@ -93,7 +90,7 @@ def plan_sequences(histogram: dict[int, int], size: int, steps: int = STEPS) ->
         while short := [length for length, n in fill.items() if n > left[length]]:
             price[short] = 0.0
             fill = dearest_fill(price, size)
-        if sum(length * n for length, n in fill.items()) < FULL_ENOUGH * size:
+        if not fill:
             break
         copies = min(int(left[length]) // n for length, n in fill.items())
         plan.append((tuple(fill.elements()), copies))
