@@ -51,9 +51,11 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     constant = np.einsum("ij,ij->i", queries, queries) + length.max()
     scores = np.full((len(queries), len(ids)), -np.inf)
     best = np.full((len(queries), k), -np.inf)
+    looked = np.zeros((len(queries), len(ids)), dtype=bool)  # by the first row of a leaf
 
     def look(rows: np.ndarray, active: np.ndarray) -> None:
-        active = active[np.isneginf(scores[active, rows[0]])]  # not looked at before
+        active = active[~looked[active, rows[0]]]
+        looked[active, rows[0]] = True
         found = queries[active] @ vectors[rows].T
         found[query_ids[active][:, None] == ids[rows][None, :]] = -np.inf
         scores[np.ix_(active, rows)] = found

@@ -46,6 +46,14 @@ def test_exact_top_k(spark, table, vectors):
     assert segment_search.exact_top_k(table.limit(0), F.col("vec_id") % 20 == 0).isEmpty()
 
 
+def test_every_row_as_a_query_gets_its_nearest():
+    rng = np.random.default_rng(6)
+    rows, ids = rng.normal(size=(700, 6)), np.arange(700)
+    query_ids, near, _ = vantage_trees.search_shard(ids, rows, ids, rows, 20, factor=1.0)
+    for q in ids:
+        assert near[query_ids == q].tolist() == best((rows * rows[q]).sum(axis=1), ids, q, 20)
+
+
 def test_nearest_neighbours(spark, table, vectors):
     real, ids = vectors.astype(float), np.delete(np.arange(600), 7)
     wanted = {q: best((real[ids] * real[q]).sum(axis=1), ids, q, 20) for q in range(0, 600, 20)}
