@@ -21,20 +21,27 @@ MALE_NAMES = ["Adam", "Bruno", "David", "Emil", "Felix", "Jonas", "Leo", "Martin
 CYRILLIC_FEMALE_NAMES = ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "София"]
 CYRILLIC_MALE_NAMES = ["Антон", "Борис", "Виктор", "Игорь", "Максим", "Олег", "Павел", "Юрий"]
 
+# Words before a secret, in any case, also as the end of a name such as DB_PASSWORD.
+SECRET_WORDS = "(?i:token|password|passwd|secret|api_key)"
+
 # What counts as an entity, by kind; where two could begin, the earlier kind wins.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "person": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=\b(?:token|password|passwd|secret|api_key)"
-              r"[ ]{0,2}[=:][ ]{0,2}[\"']?)[\p{L}\p{N}+/_.-]{8,}",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}\b",
+    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?<![\p{L}\p{N}])" + SECRET_WORDS
+              + r"[ ]{0,2}[=:][ ]{0,2}[\"']?)[\p{L}\p{N}+/_.-]{8,}",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}\b"
+             # Without a country code: (212) 555-0147, 212-555-0147, 020 7946 0958, 01 23 45 67 89.
+             r"|(?<![\p{L}\p{N}]|\d[.,/-])(?:\(\d{2,5}\) ?\d{3,4}[ .-]?\d{2,4}(?:[ .-]?\d{2,4})?"
+             r"|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .]\d{2}){4}"
+             r"|(?=(?:[ /-]?\d){9})0\d{1,4}[ /-]\d{3,4}(?:[ -]?\d{2,4}){1,3})\b(?!/)",
     "ip": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
     "number": r"\b\d{3}-\d{2}-\d{4}\b|\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b"
               r"|\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A cheap test that every text with an entity passes.
-HINT = rf"[0-9@]|token|password|passwd|secret|api_key|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+HINT = rf"[0-9@]|{SECRET_WORDS}|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 MOST_ATTEMPTS = 50
 
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"
@@ -67,7 +74,7 @@ def _pick(choices: str | list[str], at: Column) -> Column:
 
 def _same_form(text: Column, digest: Column) -> Column:
     """Every letter and digit replaced by another of its script and case."""
-    is_hex = text.rlike("^[0-9a-f]+$")
+    is_hex = text.rlike("(?i)^(?=.*[0-9])[0-9a-f]+$")
 
     def other(char: Column, at: Column) -> Column:
         small = F.lower(char)
@@ -100,7 +107,7 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
     email = F.concat(_same_form(F.substring_index(entity, "@", 1), digest), F.lit("@"), host,
                      F.lit(".example."), F.substring_index(entity, ".", -1))
     ip = F.concat_ws(".", *((_number(digest, i, 254) + 1).cast("string") for i in range(4)))
-    prefix = F.regexp_extract(entity, r"^(?:AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2}))", 0)
+    prefix = F.regexp_extract(entity, r"^(?:AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2})|0(?=\d{1,4}[ /.-]))", 0)
     rest = F.substring(entity, F.length(prefix) + 1, F.length(entity))
     return (F.when(kind == "person", person).when(kind == "email", email).when(kind == "ip", ip)
             .otherwise(F.concat(prefix, _same_form(rest, digest))))
