@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import written
@@ -20,6 +20,8 @@ DIMENSIONS = ("source", "lang", "topic")
 MOST_ROUNDS = 30
 # Largest relative distance from a target share at which raking ends.
 TOLERANCE = 1e-3
+# Cells that fall short of their target and are kept whole hold at most this share of the weight.
+SHORT = 0.005
 # Topics by what a text holds, the first that matches; all other texts are prose.
 TOPICS = {"notice": r"(?i)all rights reserved|copyright|licen[cs]e",
           "record": r"[0-9]{3}|@",
@@ -72,6 +74,19 @@ def rake(cells: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     return cells
 
 
+def largest_scale(raked: DataFrame) -> DataFrame:
+    """``most``: the weight per token at which a cell is kept whole. It is the largest there
+    is once the scarcest cells, with ``SHORT`` of the weight together, are left aside."""
+    ratio = F.col("weight") / F.col("tokens")
+    # Steps of one percent: few rows, however many cells there are.
+    steps = (raked.filter("weight > 0").groupBy(F.floor(F.log(ratio) * 100).alias("step"))
+             .agg(F.sum("weight").alias("weight"), F.max(ratio).alias("ratio")))
+    above = F.sum("weight").over(Window.orderBy(F.desc("step")))
+    whole = F.sum("weight").over(Window.partitionBy())
+    return (steps.select("ratio", (above > SHORT * whole).alias("large")).filter("large")
+            .agg(F.max("ratio").alias("most")))
+
+
 def mixed(docs: DataFrame, power: float = 0.85, targets: Mapping[str, DataFrame] | None = None,
           topics: Mapping[str, str] = TOPICS, seed: int = 1) -> DataFrame:
     """Every document with its sampling ``probability`` and whether it is ``sampled``.
@@ -80,8 +95,9 @@ def mixed(docs: DataFrame, power: float = 0.85, targets: Mapping[str, DataFrame]
     ``row``, so that other columns cannot clash. ``targets`` may give a table of ``(value,
     <dimension>_share)`` per dimension, the shares summing to one over the values that
     occur; values without a share are not sampled. Other dimensions are tempered by
-    ``power``. Probabilities are the largest that keep to the targets: one in the cell that
-    falls shortest.
+    ``power``. Probabilities are the largest that keep to the targets: one in the large cell
+    that falls shortest. Rarer cells that fall even shorter are kept whole, so a few documents
+    of a rare value do not decide how much of all others is kept.
 
     Null and empty texts have no tokens and take no share; they get the probability of
     their cell, or one if the whole cell is empty. The choice depends on ``doc_id`` and
@@ -94,10 +110,10 @@ def mixed(docs: DataFrame, power: float = 0.85, targets: Mapping[str, DataFrame]
                   cells.filter("tokens > 0"))
     full = full.fillna(0.0, [f"{d}_share" for d in DIMENSIONS])
     raked = rake(written(full, "mix-targets"))
-    scale = raked.agg(F.max(F.col("weight") / F.col("tokens")).alias("most"))
-    rates = written(raked.join(F.broadcast(scale)).select(
-        *DIMENSIONS, F.coalesce(F.try_divide(F.col("weight") / F.col("tokens"), "most"),
-                                F.lit(0.0)).alias("probability")), "mix-rates")
+    rates = written(raked.join(F.broadcast(largest_scale(raked))).select(
+        *DIMENSIONS, F.least(F.lit(1.0), F.coalesce(
+            F.try_divide(F.col("weight") / F.col("tokens"), "most"), F.lit(0.0)))
+        .alias("probability")), "mix-rates")
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
     return (rows.join(rates, list(DIMENSIONS), "left")
             .withColumn("probability", F.coalesce("probability", F.lit(1.0)))
