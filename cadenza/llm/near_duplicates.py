@@ -174,7 +174,7 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, percent:
     common component meet all others, in blocks. With ``nearest_only``, each meets just its
     best in a block."""
     placed = buckets.join(labels, buckets.doc_id == labels.id, "left").select(
-        "place", "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     groups = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (groups.groupBy("band").agg(
         F.sum("n").alias("n"), F.count("*").alias("parts"),
@@ -186,9 +186,9 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, percent:
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     sides = (members.filter("component <> main").select(
         "band", F.col("own").alias("x"), F.explode(every).alias("y"), F.lit(True).alias("asks"),
-        "place", "doc_id", "component", "n_shingles", "sketch")
+        "doc_id", "component", "n_shingles", "sketch")
         .union(members.select("band", F.explode(every).alias("x"), F.col("own").alias("y"),
-                              F.lit(False), "place", "doc_id", "component", "n_shingles", "sketch")))
+                              F.lit(False), "doc_id", "component", "n_shingles", "sketch")))
 
     least = percent / 100 - MARGIN
 
@@ -199,7 +199,7 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, percent:
                              ).reshape(len(ids), SIZE + CELLS)
         rows, cells = rows[:, :SIZE], rows[:, SIZE:]
         sizes = table.column("n_shingles").to_numpy()
-        place, found = table.column("place")[0].as_py(), []
+        found = []
         for at in np.flatnonzero(asks):
             others = np.flatnonzero(~asks & (parts != parts[at]))
             same = rows[others] == rows[at]
@@ -209,10 +209,6 @@ def apart(buckets: DataFrame, sketches_: DataFrame, labels: DataFrame, percent:
                                      cells[others[near]])
             if nearest_only and near.any():
                 near = np.arange(len(alike)) == np.where(near, alike, 0).argmax()
-            elif near.any():
-                # A pair in several buckets counts in the first of them.
-                bands = same[near].reshape(-1, BANDS, BAND_ROWS).all(axis=2)
-                near[near] = bands.argmax(axis=1) == place
             found += [(min(ids[at], b), max(ids[at], b)) for b in ids[others[near]]]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, type=pa.int64()), "b": pa.array(b, type=pa.int64())})
