@@ -12,7 +12,8 @@ answered by refining buckets of positions as suffix sorting by bucket pointers d
   the bucket identifiers 8, then 16, 32 ... bytes further on, which the previous sort updated.
 
 A short string with very many different surroundings, such as a common line, would make
-one large bucket. Its strings are divided by several more short strings inside them.
+one large bucket. Its strings are divided by several more short strings inside them. Buckets
+that stay too large for a task are not gathered: their strings are counted by hash.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from cadenza.llm.words import mix
 SHORT = 40  # bytes of the short strings; at most ``length``
 # A short string in more texts than this is divided by so many others.
 COMMON, DIVISIONS = 1_000, 6
+# Buckets with more bytes than this are not sorted in one task.
+LARGEST_BUCKET = 4_000_000
 # Bytes whose positions are sorted together, and bytes of a text worked on at a time.
 SORTED_BYTES, PART_BYTES = 2_000_000, 2_000_000
 
@@ -147,6 +150,28 @@ def compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield judge(waiting)
 
 
+def counted(stretches_: DataFrame, length: int) -> DataFrame:
+    """``key, mark, first, last``: the repeated strings of distinct stretches (``key``,
+    ``stretch``, ``n`` copies), one row each, however many stretches a key has."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, mark, stretch, n in zip(*(column.to_pylist() for column in batch.columns)):
+                for start, data in parts(stretch, length):
+                    found = buckets_of(data, length).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), key)), pa.array(np.full(len(found), mark)),
+                         pa.array(np.arange(start, start + len(found))), pa.array(found),
+                         pa.array(np.full(len(found), n))],
+                        names=["key", "mark", "first", "string", "n"])
+
+    held = stretches_.select("key", F.xxhash64("stretch").alias("mark"), "stretch", "n").mapInArrow(
+        strings, "key long, mark long, first long, string long, n long")
+    again = held.groupBy("key", "string").agg(F.sum("n").alias("n")).filter("n > 1").drop("n")
+    return held.drop("n").join(again, ["key", "string"]).select(
+        "key", "mark", "first", (F.col("first") + length).alias("last"))
+
+
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs`` (``doc_id``,
     ``text``): the UTF-8 bytes left once every byte is removed that a string of ``length``
@@ -174,9 +199,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     again = (marked.groupBy("anchor").agg(
         F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.max("twice").alias("twice"),
         F.count("*").alias("n")).filter("a <> b or twice")
-        .select("anchor", (F.col("n") > COMMON).alias("common")))
-    suspects = (marked.join(again, "anchor").select("text_key", "anchor", "common").distinct()
-                .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "common")).alias("anchors")))
+        .select("anchor", (F.col("n") > COMMON).alias("common"),
+                (F.col("twice") | (F.col("n") > COMMON)).alias("often")))
+    suspects = (marked.join(again, "anchor").select("text_key", "anchor", "common", "often").distinct()
+                .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "common", "often"))
+                                         .alias("anchors")))
     held = written(long_.select("text_key", "text").join(suspects, "text_key")
                    .dropDuplicates(["text_key"]), "texts-with-repeats")
 
@@ -193,13 +220,23 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                      pa.array(starts, type=pa.int64()), pa.array(pieces, type=pa.binary())],
                     names=["key", "text_key", "start", "stretch"])
 
-    cuts = held.select("text_key", "text", "anchors").mapInArrow(
-        cut, "key long, text_key long, start long, stretch binary")
-    judged = (cuts.groupBy("key", "stretch").agg(F.count("*").alias("n"))
+    layout = "key long, text_key long, start long, stretch binary"
+    cuts = held.select("text_key", "text", "anchors").mapInArrow(cut, layout)
+    # Only short strings in many texts, or often in one, can make a large bucket.
+    often = (held.select("text_key", "text", F.filter("anchors", lambda a: a["often"]).alias("anchors"))
+             .filter(F.size("anchors") > 0).mapInArrow(cut, layout))
+    large = written(often.groupBy("key").agg(F.sum(F.octet_length("stretch")).alias("bytes"))
+                    .filter(F.col("bytes") > LARGEST_BUCKET).select("key"), "large-buckets")
+    any_large = not large.isEmpty()
+    sorted_ = cuts.join(large, "key", "left_anti") if any_large else cuts
+    judged = (sorted_.groupBy("key", "stretch").agg(F.count("*").alias("n"))
               .repartition("key").sortWithinPartitions("key")
               .mapInArrow(lambda batches: compared(batches, length),
                           "key long, stretch binary, first long, last long")
               .select("key", F.xxhash64("stretch").alias("mark"), "first", "last"))
+    if any_large:
+        judged = judged.union(counted(often.join(large, "key", "left_semi").groupBy("key", "stretch")
+                                      .agg(F.count("*").alias("n")), length))
     removed = (cuts.select("key", F.xxhash64("stretch").alias("mark"), "text_key", "start")
                .join(judged, ["key", "mark"])
                .groupBy("text_key").agg(F.collect_list(F.struct(
