@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import (fuzzy_passages, mixing, near_duplicates, packing,
-                         quality_model, repeated_bytes, segment_search, surrogates,
-                         token_store, vantage_trees)
+                         quality_model, ranked_search, repeated_bytes, segment_search,
+                         surrogates, term_fingerprints, token_store, vantage_trees,
+                         vector_codes)
 from cadenza.llm.tables import table
 from cadenza.session import new_checkpoint_dir
 
@@ -89,3 +90,19 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_several_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 40 words or more that a document shares with an earlier one."""
     return fuzzy_passages.shared_passages(table(spark, folder, "documents"))
+
+
+def fingerprints_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's term fingerprint, and how it survives replacing half of the text."""
+    return term_fingerprints.edit_report(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return ranked_search.ranked_search(table(spark, folder, "benchmark"),
+                                       table(spark, folder, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of eight codebook entries, with what the code loses."""
+    return vector_codes.compressed_vectors(table(spark, folder, "embeddings"))
