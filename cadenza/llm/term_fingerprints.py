@@ -28,41 +28,46 @@ DIGITS = 4
 WHOLE = "="
 
 
-def distinct_terms(text: Column) -> Column:
-    """64-bit hashes of the distinct terms of a text: runs without blanks and ASCII punctuation,
-    upper and lower case being one. A null text has none."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+")
-    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w)))
+def distinct_terms(text: str) -> str:
+    """SQL for the 64-bit hashes of the distinct terms of the column ``text``: runs without blanks
+    and ASCII punctuation, upper and lower case being one. A null text has none."""
+    words = rf"split(lower(coalesce({text}, '')), r'[\s\p{{Punct}}]+')"
+    return f"array_distinct(transform(filter({words}, w -> w != ''), w -> xxhash64(w)))"
 
 
 def lexicon(texts: DataFrame, text: str = "text") -> list[int]:
     """Hashes of the terms of ``texts`` within the band; each row is one document."""
     rows = texts.count()
-    band = (texts.select(F.explode(distinct_terms(F.col(text))).alias("term"))
+    band = (texts.select(F.explode(F.expr(distinct_terms(text))).alias("term"))
             .groupBy("term").count()
             .filter(F.col("count").between(rows * LEAST_COMMON, rows * MOST_COMMON)))
     return [term for term, in band.select("term").collect()]  # bounded as said above
 
 
-def fingerprint(text: Column, terms: Sequence[int]) -> Column:
-    """The fingerprint of a text, given the lexicon: a fixed number of hex digits, or, if no term
-    of the text is in the lexicon, a hash of all of it. Equal texts have equal fingerprints."""
-    known = F.sort_array(F.filter(distinct_terms(text), lambda t: t.isin(terms)))
+def fingerprint(text: str, terms: Sequence[int]) -> Column:
+    """The fingerprint of the text column ``text``, given the lexicon: a fixed number of hex digits,
+    or, if no term of the text is in the lexicon, a hash of all of it. Equal texts have equal
+    fingerprints."""
+    # As SQL text the lexicon reaches Spark in one piece, not value by value.
+    among = ", ".join(f"{term}L" for term in terms) or "null"
+    known = F.expr(f"sort_array(filter({distinct_terms(text)}, t -> t in ({among})))")
 
     def parts(found: Column, level: int, size: int) -> Column:
-        part = lambda t: F.pmod(F.xxhash64(t, F.lit(level)), F.lit(size))
-        placed = F.filter(F.transform(found, lambda t: F.struct(part(t).alias("part"), t.alias("term"))),
-                          lambda t: t["part"] < PARTS)
-        digest = lambda some: F.when(F.size(some) == 0, "0" * DIGITS).otherwise(F.lpad(F.hex(
-            1 + F.pmod(F.xxhash64(some), F.lit(16 ** DIGITS - 1))), DIGITS, "0"))
+        # A term's part is read from other bits of its hash at every level.
+        part = lambda t: F.pmod(F.shiftrightunsigned(t, 12 * level), F.lit(size))
+        placed = F.transform(F.filter(found, lambda t: part(t) < PARTS),
+                             lambda t: F.struct(part(t).alias("part"), t.alias("term")))
         # The one-element array lets every part read the placed terms without placing them again.
-        return F.transform(F.array(placed), lambda all_placed: F.array_join(F.transform(
+        return F.transform(F.array(placed), lambda all_placed: F.transform(
             F.sequence(F.lit(0), F.lit(PARTS - 1)),
-            lambda i: digest(F.filter(all_placed, lambda t: t["part"] == i))), ""))[0]
+            lambda i: F.xxhash64(F.filter(all_placed, lambda t: t["part"] == i))))[0]
 
+    digits = lambda h: F.when(h == F.xxhash64(F.array()), "0" * DIGITS).otherwise(
+        F.lpad(F.hex(1 + F.pmod(h, F.lit(16 ** DIGITS - 1))), DIGITS, "0"))
     whole = F.concat(F.lit(WHOLE), F.hex(F.xxhash64(F.coalesce(text, F.lit("")))))
     return F.transform(F.array(known), lambda found: F.when(F.size(found) == 0, whole).otherwise(
-        F.concat(*[parts(found, level, size) for level, size in enumerate(LEVELS)])))[0]
+        F.array_join(F.transform(F.concat(*[parts(found, level, size) for level, size
+                                            in enumerate(LEVELS)]), digits), "")))[0]
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -87,12 +92,12 @@ def likeness(one: Column, other: Column) -> Column:
             .otherwise(total("same") / total("filled")).cast("double"))
 
 
-def next_ids(docs: DataFrame) -> DataFrame:
-    """``doc_id, next_id``: for every id the next smaller one, and for the smallest the largest.
+def next_ids(ids: DataFrame) -> DataFrame:
+    """Add ``next_id`` to the distinct non-null ``doc_id`` of ``ids``: the next smaller one, and for
+    the smallest the largest.
 
     Ids are ordered within ranges; only one row per range is compared across them."""
-    ranges = written(docs.select("doc_id").filter("doc_id is not null").distinct()
-                     .repartitionByRange(F.desc("doc_id"))
+    ranges = written(ids.repartitionByRange(F.desc("doc_id"))
                      .withColumn("range", F.spark_partition_id()), "document-order")
     first = ranges.groupBy("range").agg(F.max("doc_id").alias("first"))
     by_range = Window.orderBy("range")
@@ -100,7 +105,7 @@ def next_ids(docs: DataFrame) -> DataFrame:
         F.lead("first").over(by_range), F.first("first").over(by_range)).alias("start"))
     inside = Window.partitionBy("range").orderBy(F.desc("doc_id"))
     return (ranges.withColumn("after", F.lead("doc_id").over(inside)).join(following, "range")
-            .select("doc_id", F.coalesce("after", "start").alias("next_id")))
+            .withColumn("next_id", F.coalesce("after", "start")).drop("range", "after", "start"))
 
 
 def edit_report(docs: DataFrame) -> DataFrame:
@@ -118,22 +123,29 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """
     terms = lexicon(docs)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    following = (rows.filter("doc_id is not null").groupBy(F.col("doc_id").alias("next_id"))
-                 .agg(F.min("text").alias("next_text")))
-    half = "char_length(text) div 2"
-    edited = (rows.join(next_ids(docs), "doc_id", "left").join(following, "next_id", "left")
-              .select("doc_id", "text", F.coalesce("next_text", F.lit("")).alias("next_text"))
-              .withColumn("edited", F.expr(f"concat(left(text, char_length(text) - {half}), "
-                                           f"left(next_text, {half}))")))
-    printed = edited.select(
+    half = F.floor(F.length("text") / 2).cast("int")
+    order = next_ids(rows.filter("doc_id is not null").groupBy("doc_id")
+                     .agg(F.max(half).alias("half")))
+    # Both sides of the last join start from this one shuffle of the texts; only the beginnings
+    # that are asked for move a second time.
+    by_id = rows.filter("doc_id is not null").repartition("doc_id")
+    following = (by_id.groupBy(F.col("doc_id").alias("next_id")).agg(F.min("text").alias("text"))
+                 .join(order, "next_id")
+                 .select(F.col("doc_id").alias("before_id"), F.left("text", "half").alias("start"),
+                         fingerprint("text", terms).alias("next_fingerprint")))
+    # Rows without an id take no part in the order, nor in the shuffle on it.
+    followed = by_id.join(following, F.col("doc_id") == F.col("before_id")).unionByName(
+        rows.filter("doc_id is null").withColumn("start", F.lit(""))
+        .withColumn("next_fingerprint", fingerprint("start", [])), allowMissingColumns=True)
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("start", half))
+    printed = followed.select(
+        "doc_id", "text", edited.alias("edited"), "next_fingerprint").select(
         "doc_id", F.length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        F.transform(F.array("text", "edited", "next_text"), lambda t: fingerprint(t, terms))
-        .alias("prints"))
-    kept = written(printed, "fingerprints").select(
-        "*", F.col("prints")[0].alias("fingerprint"), F.col("prints")[1].alias("edited_fingerprint"),
-        F.col("prints")[2].alias("next_fingerprint"))
-    return kept.select(
+        F.sha2("edited", 256).alias("edited_sha256"), "next_fingerprint",
+        fingerprint("text", terms).alias("fingerprint"),
+        fingerprint("edited", terms).alias("edited_fingerprint"))
+    # Likeness looks at every digit, so fingerprints are worked out and written before.
+    return written(printed, "fingerprints").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

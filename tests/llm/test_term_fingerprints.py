@@ -10,7 +10,6 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from cadenza.llm import term_fingerprints as T
 
@@ -86,5 +85,5 @@ def test_likeness_of_equal_and_of_unlike_fingerprints(spark):
                                   "one string, other string")
     known = [xxhash.xxh64(w.encode(), seed=42).intdigest() for w in "abc"]
     terms = np.array(known, dtype=np.uint64).view(np.int64).tolist()
-    alike = T.likeness(T.fingerprint(F.col("one"), terms), T.fingerprint(F.col("other"), terms))
+    alike = T.likeness(T.fingerprint("one", terms), T.fingerprint("other", terms))
     assert [r[0] for r in texts.select(alike).collect()] == [1, 0, 0, 1]
