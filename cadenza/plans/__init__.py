@@ -13,7 +13,8 @@ from __future__ import annotations
 from importlib import resources
 
 _SUBJECTS = ("geography", "rankings", "customers", "churn", "baskets", "quality",
-             "reconciliation", "approximate", "catalogue", "products", "retention")
+             "reconciliation", "approximate", "catalogue", "products", "retention", "mart",
+             "ledger")
 
 
 def check_sql(name: str) -> str:
