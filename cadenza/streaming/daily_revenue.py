@@ -1,58 +1,44 @@
 """Daily revenue per billing country, kept current from the invoice stream.
 
-Per invoice_id, the state holds the version counted so far (its recorded_at,
-billing country, day and total). When a newer version arrives, the state emits
-a retraction of the old contribution and the new one; exact repeats and older
-versions emit nothing. The deltas of each micro-batch are summed per (country,
-day) and added to the previous version of the small result table, giving
-``result/version=N``; a replayed batch rewrites the same version from the same
-inputs. The state and progress live in the checkpoint, so a restart neither
-loses nor double-counts a version.
+The latest version of every invoice is kept in a table of its own
+(:class:`~cadenza.streaming.versions.VersionTable`). A micro-batch takes what each replaced version
+had counted off its country and day, adds what the new one counts, and adds these differences to
+the result so far, giving ``result/version=N``. A batch that is played again finds the same
+differences and writes the same version, so a restart neither loses nor double-counts anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from cadenza.sources.files import finished_folders
 from cadenza.sources.schemas import SCHEMAS
+from cadenza.streaming.versions import VersionTable
 
-DELTA_SCHEMA = T.StructType([
+RESULT_SCHEMA = T.StructType([
     T.StructField("billing_country", T.StringType()),
     T.StructField("day", T.DateType()),
     T.StructField("invoices", T.LongType()),
     T.StructField("revenue", T.DecimalType(38, 2)),
 ])
-STATE_SCHEMA = T.StructType([
-    T.StructField("recorded_at", T.TimestampNTZType()),
-    T.StructField("billing_country", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("total", T.DecimalType(18, 2)),
-])
-RESULT_SCHEMA = DELTA_SCHEMA
-
-
-def _apply_versions(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values("recorded_at", kind="stable").iloc[-1]
-    if state.exists:
-        old_recorded, old_country, old_day, old_total = state.get
-        if newest["recorded_at"] <= pd.Timestamp(old_recorded):
-            return
-        out = [(old_country, old_day, -1, -old_total)]
-    else:
-        out = []
-    out.append((newest["billing_country"], newest["day"], 1, newest["total"]))
-    state.update((newest["recorded_at"].to_pydatetime(), newest["billing_country"],
-                  newest["day"], newest["total"]))
-    yield pd.DataFrame(out, columns=["billing_country", "day", "invoices", "revenue"])
+# What the result needs to know of an invoice.
+COUNTED = T.StructType([SCHEMAS["invoice"][name] for name in (
+    "invoice_id", "recorded_at", "billing_country", "invoice_date", "total")])
+
+
+def differences(changes: DataFrame) -> DataFrame:
+    """What new versions add to each country and day, and the versions they replace take off."""
+    counts = lambda row, sign: F.struct(
+        row["billing_country"].alias("billing_country"), row["invoice_date"].cast("date").alias("day"),
+        F.lit(sign).cast("long").alias("invoices"), (row["total"] * sign).cast("decimal(38,2)").alias("revenue"))
+    added = counts({name: F.col(name) for name in COUNTED.fieldNames()}, 1)
+    taken = F.when(F.col("was").isNotNull(), counts(F.col("was"), -1))
+    return (changes.select(F.explode(F.array_compact(F.array(added, taken))).alias("d"))
+            .groupBy("d.billing_country", "d.day")
+            .agg(F.sum("d.invoices").alias("invoices"), F.sum("d.revenue").alias("revenue")))
 
 
 def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -62,53 +48,33 @@ def start_daily_revenue(spark: SparkSession, source: str, target: str, checkpoin
     reader = spark.readStream.schema(SCHEMAS["invoice"]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    versions = (reader.parquet(source)
-                .select("invoice_id", "recorded_at", "billing_country",
-                        F.col("invoice_date").cast("date").alias("day"), "total"))
-    deltas = versions.groupBy("invoice_id").applyInPandasWithState(
-        _apply_versions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = _version_before(spark, target, batch_id)
-        merged = (previous.unionByName(batch).groupBy("billing_country", "day")
-                  .agg(F.sum("invoices").alias("invoices"),
-                       F.sum("revenue").cast(T.DecimalType(38, 2)).alias("revenue"))
-                  .filter(F.col("invoices") != 0))
-        merged.write.mode("overwrite").parquet(f"{target}/result/version={batch_id}")
-
-    writer = (deltas.writeStream.foreachBatch(write_batch)
+    table = VersionTable(spark, f"{target}/invoices", COUNTED)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = differences(table.merge(batch, batch_id))
+        so_far = _result(spark, target, [v for v in _versions(spark, target) if v < batch_id])
+        (so_far.unionByName(changes).groupBy("billing_country", "day")
+         .agg(F.sum("invoices").alias("invoices"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+         .filter("invoices != 0")
+         .write.mode("overwrite").parquet(f"{target}/result/version={batch_id}"))
+
+    writer = (reader.parquet(source).writeStream.foreachBatch(add_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed result versions (folders with a success marker), ascending."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{target}/result")
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _version_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame:
-    earlier = [v for v in _versions(spark, target) if v < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{target}/result/version={earlier[-1]}")
+    return sorted(int(name.removeprefix("version="))
+                  for name in finished_folders(spark, f"{target}/result"))
 
 
-def daily_revenue(spark: SparkSession, target: str) -> DataFrame:
-    """The latest committed version of the daily revenue table."""
-    versions = _versions(spark, target)
+def _result(spark: SparkSession, target: str, versions: list[int]) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return spark.read.schema(RESULT_SCHEMA).parquet(f"{target}/result/version={versions[-1]}")
+
+
+def daily_revenue(spark: SparkSession, target: str) -> DataFrame:
+    """The latest finished version of the daily revenue table."""
+    return _result(spark, target, _versions(spark, target))

@@ -1,26 +1,18 @@
 """Keep a current invoice table from the stream of invoice header versions.
 
-Headers arrive in ``recorded_at`` order but late rows (even months late) and
-corrections keep coming. Each micro-batch reduces its rows to the latest version
-per invoice_id and appends them as ``changes/batch_id=N``. The current table is
-the latest version per invoice_id over all changes, so an exact repeat changes
-nothing, an older version never wins, and the result does not depend on how
-arrivals were split into batches. Plain Parquet has no atomic MERGE; this
-merge-on-read layout keeps every write append-only and idempotent.
+Headers arrive in ``recorded_at`` order but late rows (even months late) and corrections keep
+coming. Each micro-batch is merged into a :class:`~cadenza.streaming.versions.VersionTable`, so
+an exact repeat changes nothing, an older version never wins, and the result does not depend
+on how arrivals were split into batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.sources.schemas import SCHEMAS
-from cadenza.sources.store import latest_version
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    return latest_version(df, "invoice_id", F.col("recorded_at"))
+from cadenza.streaming.versions import VersionTable
 
 
 def start_invoice_feed(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -30,13 +22,12 @@ def start_invoice_feed(spark: SparkSession, source: str, target: str, checkpoint
     reader = spark.readStream.schema(SCHEMAS["invoice"]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    table = VersionTable(spark, target, SCHEMAS["invoice"])
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (_latest(batch).write.mode("overwrite")
-         .parquet(f"{target}/changes/batch_id={batch_id}"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
 
-    writer = (stream.writeStream.foreachBatch(write_batch)
+    writer = (reader.parquet(source).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -44,5 +35,4 @@ def start_invoice_feed(spark: SparkSession, source: str, target: str, checkpoint
 
 def current_invoice_table(spark: SparkSession, target: str) -> DataFrame:
     """One row per invoice_id: its latest version so far, values as received."""
-    changes = spark.read.schema(SCHEMAS["invoice"]).parquet(f"{target}/changes")
-    return _latest(changes).select(*SCHEMAS["invoice"].fieldNames())
+    return VersionTable(spark, target, SCHEMAS["invoice"]).read()

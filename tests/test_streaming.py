@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cadenza.sources.schemas import SCHEMAS
+from cadenza.streaming import versions
 from cadenza.streaming.daily_revenue import daily_revenue, start_daily_revenue
 from cadenza.streaming.invoice_feed import current_invoice_table, start_invoice_feed
 from cadenza.streaming.line_feed import ingested_lines, quarantined_lines, start_line_feed
@@ -95,6 +97,33 @@ def test_daily_revenue_replaces_corrected_versions(spark, scratch):
         assert got == expected
 
 
+def test_a_batch_played_again_after_a_stop_counts_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "BUCKET_IDS", 2)
+    schema = SCHEMAS["invoice"]
+    batches = [spark.createDataFrame(rows, schema) for rows in ARRIVALS]
+    table = versions.VersionTable(spark, f"{scratch}/t", schema)
+    for batch_id, batch in enumerate(batches[:2]):
+        table.merge(batch, batch_id)
+    first = sorted(map(tuple, table.merge(batches[2], 2).collect()))
+    # Stopped while buckets were being put in place: one of them is gone.
+    shutil.rmtree(f"{scratch}/t/current/bucket=1")
+    again = versions.VersionTable(spark, f"{scratch}/t", schema)
+    assert sorted(map(tuple, again.merge(batches[2], 2).collect())) == first
+    assert sorted(map(tuple, again.read().collect())) == _expected_current()
+    assert len(first) == 2 and {r[0]: r[-1] and r[-1].total for r in first} == {2: Decimal("3.00"), 5: None}
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "BUCKET_IDS", 2)
+    table = versions.VersionTable(spark, f"{scratch}/t", SCHEMAS["invoice"])
+    table.merge(spark.createDataFrame(ARRIVALS[0], SCHEMAS["invoice"]), 0)
+    files = lambda bucket: set(os.listdir(f"{scratch}/t/current/bucket={bucket}"))
+    before = {bucket: files(bucket) for bucket in (0, 1)}
+    table.merge(spark.createDataFrame([ARRIVALS[1][0]], SCHEMAS["invoice"]), 1)
+    assert files(0) != before[0] and files(1) == before[1]
+    assert os.listdir(f"{scratch}/t/merged") == ["batch_id=1"]
+
+
 def _line(line_id, invoice_id, track_id, price="0.99", qty=1):
     # Made-up invoice lines for the test.
     return (line_id, invoice_id, track_id, Decimal(price), qty)
