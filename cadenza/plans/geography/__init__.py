@@ -71,14 +71,17 @@ def revenue_rollup_by_location(spark: SparkSession, store: Store | str) -> DataF
     state, and overall, in one result; ``level`` tells a rolled-up NULL from a
     NULL place name."""
     s = Store.of(spark, store)
-    rolled = (s.invoices().rollup("billing_country", "billing_state", "billing_city")
-              .agg(F.count(F.lit(1)).alias("num_of_invoices"),
-                   F.sum("total").cast(MONEY_SUM).alias("total_revenue"),
-                   F.grouping_id().alias("_gid")))
-    level = (F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state")
-             .when(F.col("_gid") == 3, "country").otherwise("all"))
-    return rolled.select(level.alias("level"), "billing_country", "billing_state",
-                         "billing_city", "num_of_invoices", "total_revenue")
+    places = ("billing_country", "billing_state", "billing_city")
+    per_city = s.invoices().groupBy(*places).agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("sum"))
+    totals = (F.coalesce(F.sum("n"), F.lit(0)).alias("num_of_invoices"),
+              F.sum("sum").cast(MONEY_SUM).alias("total_revenue"))
+    level = (F.when(F.grouping_id() == 0, "city").when(F.grouping_id() == 1, "state")
+             .when(F.grouping_id() == 3, "country"))
+    rolled = per_city.rollup(*places).agg(level.alias("level"), *totals).filter("level is not null")
+    # An aggregate without keys has its row even if there are no invoices.
+    overall = per_city.agg(*totals).withColumn("level", F.lit("all"))
+    return rolled.unionByName(overall, allowMissingColumns=True).select(
+        "level", *places, "num_of_invoices", "total_revenue")
 
 
 def invoice_stats_by_country(spark: SparkSession, store: Store | str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Features come from :func:`cadenza.plans.models.features.customer_history`,
 computed only from invoices before a cut-off, so a model never sees the period
-it predicts. The churn model is judged on held-out customers: it learns from
-even customer ids and scores the odd ones. The spend forecast is judged on a
-held-out period instead: it learns from one horizon and is checked on the next.
+it predicts. Every churn score comes from a model that did not learn from the
+customer it scores. The spend forecast is judged on a held-out period instead: it
+learns from one horizon and is checked on the next.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -40,9 +41,10 @@ def churn_risk_model(spark: SparkSession, store: Store | str,
     """Risk that a customer makes no purchase from ``cutoff`` on, learnt from history.
 
     Population: customers with a current invoice before the cut-off. Label: no
-    current invoice on or after it. A standardised logistic regression over the
-    history features learns from even customer ids; the output scores the odd
-    ones with their churn probability.
+    current invoice on or after it. The customers are divided in two halves by their
+    ids' hashes; a standardised logistic regression over the history features learns
+    from each half and scores the other. A half that has no other to learn from gets
+    a probability of 0.5.
     """
     s = Store.of(spark, store)
     cut = timestamp(cutoff)
@@ -50,15 +52,23 @@ def churn_risk_model(spark: SparkSession, store: Store | str,
     later = (s.invoices().filter(F.col("invoice_date") >= cut).select("customer_id")
              .distinct().withColumn("_bought_later", F.lit(1)))
     data = (history.join(later, "customer_id", "left")
-            .withColumn("label", F.col("_bought_later").isNull().cast("double")))
+            .withColumn("label", F.col("_bought_later").isNull().cast("double"))
+            .withColumn("_half", F.pmod(F.xxhash64("customer_id"), F.lit(2))))
     ensure_checkpoint_dir(spark)
     data = data.checkpoint()
+    halves = [data.filter(F.col("_half") == half) for half in (0, 1)]
+    scores = [_churn_scores(learn, score) for learn, score in (halves, halves[::-1])]
+    return scores[0].unionByName(scores[1])
+
+
+def _churn_scores(learn: DataFrame, score: DataFrame) -> DataFrame:
+    """Churn probabilities of the customers ``score`` by a model of the customers ``learn``."""
+    if learn.isEmpty():
+        return score.select("customer_id", F.lit(0.5).alias("churn_probability"))
     model = Pipeline(stages=[*_scaled_features(list(FEATURES)),
-                             LogisticRegression(maxIter=100, regParam=0.01)]).fit(
-        data.filter(F.col("customer_id") % 2 == 0))
-    scored = model.transform(data.filter(F.col("customer_id") % 2 == 1))
-    return scored.select("customer_id",
-                         vector_to_array("probability")[1].alias("churn_probability"))
+                             LogisticRegression(maxIter=100, regParam=0.01)]).fit(learn)
+    return model.transform(score).select(
+        "customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
 # Spend features that keep the same meaning at any cut-off: windowed counts and
@@ -132,15 +142,20 @@ def lifetime_value_backtest(spark: SparkSession, store: Store | str,
         F.avg(F.abs(F.col("spend_365d") - F.col("label"))).alias("naive_mae"))
 
 
+# Tenure, frequency and spend, as customers are grouped by them.
+HABITS = ("tenure_days", "log_invoices", "log_spend", "avg_order", "invoices_365d")
+
+
 def customer_segments(spark: SparkSession, store: Store | str, k: int = 6,
-                      as_of: dt.date | str | None = None) -> DataFrame:
+                      as_of: dt.date | str | None = None,
+                      behaviour: Sequence[str] = ("recency_days", *HABITS)) -> DataFrame:
     """Behavioural segments of buying customers by k-means over standardised
     recency, tenure, frequency, spend and home country (one-hot)."""
     s = Store.of(spark, store)
-    behaviour = ["recency_days", "tenure_days", "log_invoices", "log_spend", "avg_order",
-                 "invoices_365d"]
+    behaviour = list(behaviour)
+    shown = {"invoices", "spend", "recency_days", "tenure_days"}
     history = customer_history(s, as_of_date(s, as_of).cast("timestamp_ntz"),
-                               ("invoices", "spend", *behaviour)) \
+                               sorted(shown | set(behaviour))) \
         .fillna("unknown", subset=["country"])
     # Fitting reads the rows once per stage and per k-means pass; read them from a
     # checkpoint instead of recomputing the invoice aggregation each time.

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cadenza.functions import days_between
 from cadenza.operators.ranking import count_below
-from cadenza.plans.models import customer_segments
+from cadenza.plans.models import HABITS, customer_segments
 from cadenza.session import ensure_checkpoint_dir, new_checkpoint_dir
 from cadenza.sources.store import Store
 
@@ -98,15 +98,16 @@ def segment_churn_value(spark: SparkSession, store: Store | str, cutoff: dt.date
                         output: str | None = None) -> DataFrame:
     """Size, churn, past spend and forecast spend of every behavioural segment.
 
-    Customers are grouped by :func:`cadenza.plans.models.customer_segments` on their history
-    before ``cutoff``; the segment of each is written to ``output`` (by default a new folder
+    Customers are grouped by :func:`cadenza.plans.models.customer_segments` on their home
+    country and their tenure, frequency and spend before ``cutoff``; the segment of each is written to ``output`` (by default a new folder
     below the checkpoint root). Churned are those without an invoice in the ``months`` after
     it. The forecast carries a segment's spend of the last two years forward by the share that
     all customers spent, a year earlier, in the same months after two such years.
     """
     s = Store.of(spark, store)
     path = output or new_checkpoint_dir(spark, "customer-segments")
-    customer_segments(spark, s, segments, cutoff).select("customer_id", "segment").write.parquet(path)
+    (customer_segments(spark, s, segments, cutoff, HABITS).select("customer_id", "segment")
+     .write.parquet(path))
     ensure_checkpoint_dir(spark)
     per_segment = (_before_and_after(s, cutoff, months)
                    .join(spark.read.parquet(path), "customer_id").groupBy("segment")

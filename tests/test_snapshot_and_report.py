@@ -62,7 +62,9 @@ def test_report_run_resumes(spark, sf0001, scratch):
 
 def test_report_run_follows_changed_tables(spark, sf0001, scratch):
     store = f"{scratch}/store"
-    shutil.copytree(sf0001, store)
+    os.makedirs(store)
+    for name in os.listdir(sf0001):  # contents only, as the stored files may be read-only
+        shutil.copyfile(f"{sf0001}/{name}", f"{store}/{name}")
     subset = {"country_count": geography.country_count}
     first = analysis_report_run(spark, store, f"{scratch}/report", subset).first()
     customers = pq.read_table(f"{store}/store_customer.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from cadenza.plans import geography
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
@@ -61,3 +62,9 @@ def test_store_reads_catalog_tables(spark, sf0001):
     store = Store.from_catalog(spark, "music_shop")
     assert store.genres().collect() == [(1, "Rock")]
     assert store.raw("invoice").isEmpty() and store.invoices().columns == folder.invoices().columns
+
+
+def test_rollup_of_no_invoices_has_its_total(spark):
+    empty = Store.from_frames(spark, {})
+    rows = geography.revenue_rollup_by_location(spark, empty).collect()
+    assert [(r.level, r.num_of_invoices) for r in rows] == [("all", 0)]
