@@ -24,9 +24,11 @@ CYRILLIC_MALE_NAMES = ["Антон", "Борис", "Виктор", "Игорь",
 # Words before a secret, in any case, also as the end of a name such as DB_PASSWORD.
 SECRET_WORDS = "(?i:token|password|passwd|secret|api_key)"
 
-# What counts as an entity, by kind; where two could begin, the earlier kind wins.
+# What counts as an entity, by kind; where two could begin, the earlier kind wins. An address
+# begins where its run of characters does, or right after another entity, and no step is taken
+# back: so a long run is read once, whatever it holds.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?:\G|(?<![\p{L}\p{N}._%+-]))[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "person": rf"\b(?:{FEMALE_TITLES}|{MALE_TITLES})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=(?<![\p{L}\p{N}])" + SECRET_WORDS
               + r"[ ]{0,2}[=:][ ]{0,2}[\"']?)[\p{L}\p{N}+/_.-]{8,}",
