@@ -17,12 +17,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.operators.baskets import pair_counts
+from cadenza.operators.ranking import rank_within
 from cadenza.plans.customers import as_of_date
 from cadenza.plans.models.features import FEATURES, customer_history, timestamp
 from cadenza.session import ensure_checkpoint_dir
@@ -176,61 +177,54 @@ def customer_segments(spark: SparkSession, store: Store | str, k: int = 6,
                     F.col("prediction").alias("segment")))
 
 
-def track_recommendations(spark: SparkSession, store: Store | str, k: int = 10) -> DataFrame:
-    """Top ``k`` albums for each customer that they have not bought yet, from
-    implicit-feedback ALS over units bought per (customer, album).
+# Similar items kept per item. A customer's candidates grow with what they own, not with the
+# catalogue.
+SIMILAR = 100
 
-    Each customer is offered enough candidates that, after removing albums
-    already bought, k remain whenever the catalogue has them; nothing is cut
-    before that.
-    """
+
+def track_recommendations(spark: SparkSession, store: Store | str, k: int = 10) -> DataFrame:
+    """Top ``k`` albums for each customer that they have not bought yet, by how often
+    albums they own were bought on one invoice with them (see :func:`recommend_new_items`)."""
     s = Store.of(spark, store)
     invoices = s.invoices().select("invoice_id", "customer_id")
     tracks = s.tracks().select("track_id", "album_id")
     bought = (s.lines().join(invoices, "invoice_id").join(tracks, "track_id")
               .filter(F.col("customer_id").isNotNull() & F.col("album_id").isNotNull())
-              .groupBy("customer_id", "album_id")
-              .agg(F.sum(F.greatest(F.col("quantity"), F.lit(0))).cast("float").alias("units")))
-    ratings = bought.select(F.col("customer_id").cast("int").alias("user"),
-                            F.col("album_id").cast("int").alias("item"), "units")
-    # ALS, the candidate tiers and the removal of bought albums all read the ratings.
+              .select(F.col("customer_id").alias("user"), F.col("album_id").alias("item"),
+                      F.col("invoice_id").alias("basket")).distinct())
+    # The pairs, the candidates and the removal of bought albums all read the purchases.
     ensure_checkpoint_dir(spark)
-    ratings = ratings.checkpoint()
-    ranked = recommend_new_items(ratings, k)
+    ranked = recommend_new_items(bought.checkpoint(), k)
     albums = s.albums().select("album_id", "title")
-    return (ranked.select(F.col("user").cast("bigint").alias("customer_id"), "rank",
-                          F.col("item").cast("bigint").alias("album_id"), "score")
+    return (ranked.select(F.col("user").alias("customer_id"), "rank",
+                          F.col("item").alias("album_id"), "score")
             .join(albums, "album_id", "left")
             .select("customer_id", "rank", "album_id", "title", "score"))
 
 
-def recommend_new_items(ratings: DataFrame, k: int) -> DataFrame:
-    """(user, rank, item, score): the top ``k`` items per user not in ``ratings``,
-    from implicit-feedback ALS over (user int, item int, units float).
-
-    A user who bought n items needs k + n candidates so that k survive removing
-    the bought ones. Users are grouped in tiers of n up to a power of four and
-    each tier is offered k + 4^tier, so the candidates stay within four times
-    k + n per user however much one heavy buyer has bought, and no user is cut
-    short. The tiers are few (log4 of the largest n) and only their numbers
-    reach the driver.
-    """
-    als = ALS(userCol="user", itemCol="item", ratingCol="units", implicitPrefs=True, rank=4,
-              regParam=1.0, alpha=5.0, maxIter=10, seed=3, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    tiers = (ratings.groupBy("user").count()
-             .select("user", F.ceil(F.log(4.0, F.col("count"))).cast("int").alias("tier")))
-    offered = None
-    for (tier,) in tiers.select("tier").distinct().collect():
-        users = tiers.filter(F.col("tier") == tier).select("user")
-        part = model.recommendForUserSubset(users, k + 4 ** tier)
-        offered = part if offered is None else offered.unionByName(part)
-    if offered is None:
-        return ratings.sparkSession.createDataFrame(
-            [], "user int, rank int, item int, score float")
-    pairs = (offered.select("user", F.explode("recommendations").alias("rec"))
-             .select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score")))
-    fresh = pairs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    ranked = fresh.withColumn("rank", F.row_number().over(
-        Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())))
-    return ranked.filter(F.col("rank") <= k).select("user", "rank", "item", "score")
+def similar_items(bought: DataFrame, most: int = SIMILAR) -> DataFrame:
+    """``item, similar, share``: for every item up to ``most`` others that are bought with it most
+    often, and the baskets with both as a share of its own; ties go to the smaller one."""
+    pairs = pair_counts(bought, "basket", "item")
+    both_ways = pairs.select(F.explode(F.array(
+        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("similar")),
+        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("similar")))).alias("pair"),
+        "invoice_count").select("pair.*", "invoice_count")
+    closest = rank_within(both_ways, ["item"],
+                          [F.desc("invoice_count"), F.asc("similar")], keep=most)
+    baskets = bought.groupBy("item").agg(F.count_distinct("basket").alias("baskets"))
+    return closest.join(baskets, "item").select(
+        "item", "similar", (F.col("invoice_count") / F.col("baskets")).alias("share"))
+
+
+def recommend_new_items(bought: DataFrame, k: int) -> DataFrame:
+    """``user, rank, item, score``: the ``k`` items new to each user that go best with those in
+    ``bought`` (``user, item, basket``). An item's score adds up, over the user's items, the
+    share of baskets it was in with them. A user who has nearly everything that goes with
+    their items gets fewer than ``k``."""
+    owned = bought.select("user", "item").distinct()
+    offered = (owned.join(similar_items(bought), "item").groupBy("user", F.col("similar").alias("item"))
+               .agg(F.sum("share").alias("score")))
+    fresh = offered.join(owned, ["user", "item"], "left_anti")
+    best = rank_within(fresh, ["user"], [F.desc("score"), F.asc("item")], keep=k)
+    return best.select("user", "rank", "item", "score")
