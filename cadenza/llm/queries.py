@@ -73,7 +73,8 @@ def best_whole_number_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data and secrets replaced."""
-    return surrogates.with_surrogates(table(spark, folder, "documents"), SURROGATE_KEY)
+    return surrogates.with_surrogates(table(spark, folder, "documents"),
+                                      surrogates.surrogate_key(spark))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

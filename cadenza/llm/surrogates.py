@@ -3,12 +3,16 @@
 An entity's surrogate follows from a secret key and the entity alone, so every mention gets
 the same one, in whatever document. Digits become digits and letters become letters of the
 same script and case. Surrogates are checked against each other and against all entities
-that were found: a second entity with the same surrogate gets another.
+that were found: a second entity with the same surrogate gets another. People are known by
+their surname, so that "Mrs. Jane Miller" and "Mrs. Miller" stay one; given names have
+surrogates of their own, so that people with one surname stay apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.tables import written
@@ -44,11 +48,23 @@ PATTERNS = {
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 # A cheap test that every text with an entity passes.
 HINT = rf"[0-9@]|{SECRET_WORDS}|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+# A surrogate has the length of its entity at first. Where none is free after so many attempts,
+# each further one is a character longer, so that any number of entities finds room.
+SAME_LENGTH = 4
+# Only addresses of machines cannot grow; more of them than four numbers can tell apart fail here.
 MOST_ATTEMPTS = 50
+KEY_SETTING = "spark.cadenza.surrogates.secret"
 
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret key of the Spark setting ``spark.cadenza.surrogates.secret``. Without one, a
+    new random key, so that surrogates agree within a run and not from run to run."""
+    return (spark.conf.get(KEY_SETTING, None) or spark.sparkContext.getConf().get(KEY_SETTING, None)
+            or secrets.token_hex(32))
+
+
 def kind_of(entity: Column) -> Column:
     return F.coalesce(*(F.when(entity.rlike(rf"^(?:{pattern})$"), F.lit(kind))
                         for kind, pattern in PATTERNS.items() if kind != "secret"),
@@ -56,9 +72,23 @@ def kind_of(entity: Column) -> Column:
 
 
 def identity_of(entity: Column, kind: Column) -> Column:
-    """What makes two mentions one entity: case aside, the whole; for persons, the surname."""
+    """What makes two mentions one entity: case aside, the whole; for persons, the surname; for
+    given names after a form of address, the name and the gender."""
+    last = F.element_at(F.split(entity, " "), -1)
     return F.concat(kind, F.lit(":"), F.lower(
-        F.when(kind == "person", F.element_at(F.split(entity, " "), -1)).otherwise(entity)))
+        F.when(kind == "person", last)
+        .when(kind == "given", F.concat(_is_female(entity).cast("string"), F.lit(":"), last))
+        .otherwise(entity)))
+
+
+def _is_female(entity: Column) -> Column:
+    return entity.rlike(rf"^(?:{FEMALE_TITLES})\b")
+
+
+def addressed(entity: Column) -> Column:
+    """The form of address and the given name of a person with both; null for others."""
+    words = F.split(entity, " ")
+    return F.when(F.size(words) > 2, F.concat_ws(" ", F.get(words, F.lit(0)), F.get(words, F.lit(1))))
 
 
 def _number(digest: Column, position: Column | int, below: int) -> Column:
@@ -91,33 +121,53 @@ def _same_form(text: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity; each ``attempt`` gives another."""
+def given_name(person: Column, attempt: Column, key: str) -> Column:
+    """A given name of the gender and script of ``addressed``; each attempt joins one more."""
+    given = F.element_at(F.split(person, " "), -1)
+    digest = F.sha2(F.concat(F.lit(key + "|"), F.lower(given)), 512)
+    female, cyrillic = _is_female(person), given.rlike(r"\p{IsCyrillic}")
+
+    def name(at: Column) -> Column:
+        return (F.when(female & cyrillic, _pick(CYRILLIC_FEMALE_NAMES, _number(digest, at, 8)))
+                .when(cyrillic, _pick(CYRILLIC_MALE_NAMES, _number(digest, at, 8)))
+                .when(female, _pick(FEMALE_NAMES, _number(digest, at, 10)))
+                .otherwise(_pick(MALE_NAMES, _number(digest, at, 10))))
+
+    return F.array_join(F.transform(F.sequence(F.lit(0), attempt), name), "-")
+
+
+def surrogate(entity: Column, kind: Column, attempt: Column, key: str,
+              given_attempt: Column | None = None) -> Column:
+    """The replacement of an entity; each ``attempt`` gives another, and each
+    ``given_attempt`` another given name of a person."""
     digest = F.sha2(F.concat(F.lit(key + "|"), attempt.cast("string"), F.lit("|"),
                              identity_of(entity, kind)), 512)
     words = F.split(entity, " ")
-    given = F.sha2(F.concat(F.lit(key + "|"), F.lower(F.element_at(words, 2))), 512)
-    female, cyrillic = entity.rlike(rf"^(?:{FEMALE_TITLES})\b"), entity.rlike(r"\p{IsCyrillic}")
-    name = (F.when(female & cyrillic, _pick(CYRILLIC_FEMALE_NAMES, _number(given, 0, 8)))
-            .when(cyrillic, _pick(CYRILLIC_MALE_NAMES, _number(given, 0, 8)))
-            .when(female, _pick(FEMALE_NAMES, _number(given, 0, 10)))
-            .otherwise(_pick(MALE_NAMES, _number(given, 0, 10))))
-    surname = _same_form(F.element_at(words, -1), digest)
-    person = F.when(F.size(words) > 2, F.concat_ws(" ", F.get(words, F.lit(0)), name, surname)
-                    ).otherwise(F.concat_ws(" ", F.get(words, F.lit(0)), surname))
+
+    def same_form(text: Column) -> Column:
+        more = F.greatest(attempt - SAME_LENGTH, F.lit(0))
+        return _same_form(F.concat(text, F.repeat(F.right(text, F.lit(1)), more)), digest)
+
+    given = F.concat_ws(" ", F.get(words, F.lit(0)), given_name(entity, attempt, key))
+    person = F.concat_ws(" ", F.get(words, F.lit(0)),
+                         F.when(F.size(words) > 2, given_name(
+                             addressed(entity), F.lit(0) if given_attempt is None else given_attempt,
+                             key)),
+                         same_form(F.element_at(words, -1)))
     host = F.concat(*(_pick(LATIN, _number(digest, 17 + i, 26)) for i in range(6)))
-    email = F.concat(_same_form(F.substring_index(entity, "@", 1), digest), F.lit("@"), host,
+    email = F.concat(same_form(F.substring_index(entity, "@", 1)), F.lit("@"), host,
                      F.lit(".example."), F.substring_index(entity, ".", -1))
     ip = F.concat_ws(".", *((_number(digest, i, 254) + 1).cast("string") for i in range(4)))
     prefix = F.regexp_extract(entity, r"^(?:AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2})|0(?=\d{1,4}[ /.-]))", 0)
     rest = F.substring(entity, F.length(prefix) + 1, F.length(entity))
-    return (F.when(kind == "person", person).when(kind == "email", email).when(kind == "ip", ip)
-            .otherwise(F.concat(prefix, _same_form(rest, digest))))
+    return (F.when(kind == "person", person).when(kind == "given", given).when(kind == "email", email).when(kind == "ip", ip)
+            .otherwise(F.concat(prefix, same_form(rest))))
 
 
 def settled(entities: DataFrame, key: str) -> DataFrame:
     """``identity, attempt`` of all distinct entities (``identity, entity, kind``), such that
-    no two share a surrogate and none has one that is itself an entity."""
+    no two share a surrogate and none has one that is itself an entity. Given names alone may
+    be those of others: with another surname they tell nothing."""
     entities = written(entities.groupBy("identity").agg(
         F.min("entity").alias("entity"), F.first("kind").alias("kind"))
         .withColumn("attempt", F.lit(0)), "entities")
@@ -126,7 +176,7 @@ def settled(entities: DataFrame, key: str) -> DataFrame:
             surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), key), F.col("kind")))
         # An entity's own text is held by no surrogate: the empty holder comes first.
         holders = (named.select("taken", F.col("identity").alias("holder"))
-                   .union(entities.select("identity", F.lit("")))
+                   .union(entities.filter("kind <> 'given'").select("identity", F.lit("")))
                    .groupBy("taken").agg(F.min("holder").alias("holder"), F.count("*").alias("n"))
                    .filter("n > 1"))
         clashes = written(named.join(holders, "taken").filter("identity <> holder")
@@ -143,7 +193,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
 
     Texts without an entity, null and empty ones included, are returned unchanged, and
     repeated rows are changed alike. An empty table gives no rows. A text may be of any
-    length. Keep ``key`` secret: with it, surrogates can be recomputed from guesses.
+    length. Keep ``key`` secret: with it, surrogates can be recomputed from guesses. Spark's
+    event logs hold it as part of the plans.
     """
     text = F.col("text")
     private = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
@@ -153,9 +204,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
                 .alias("at", "entity"))
         .withColumn("kind", kind_of(F.col("entity")))
         .withColumn("identity", identity_of(F.col("entity"), F.col("kind"))), "mentions")
-    attempts = settled(mentions.select("identity", "entity", "kind"), key)
-    named = (mentions.join(attempts, "identity")
-             .withColumn("name", surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), key))
+    people = mentions.withColumn("person", addressed(F.col("entity"))).filter(
+        "kind = 'person' and person is not null").withColumn(
+        "given", identity_of(F.col("person"), F.lit("given")))
+    attempts = settled(mentions.select("identity", "entity", "kind").union(
+        people.select("given", "person", F.lit("given"))), key)
+    # Given names are looked up for those who have one, and not for all mentions.
+    given = people.join(attempts.select(F.col("identity").alias("given"),
+                                        F.col("attempt").alias("given_attempt")), "given")
+    others = mentions.filter((F.col("kind") != "person") | addressed(F.col("entity")).isNull())
+    named = (others.withColumn("given_attempt", F.lit(0))
+             .unionByName(given.drop("given", "person")).join(attempts, "identity")
+             .withColumn("name", surrogate(F.col("entity"), F.col("kind"), F.col("attempt"), key,
+                                           F.col("given_attempt")))
              .groupBy("mark").agg(F.sort_array(F.collect_list(F.struct("at", "name")))
                                   .alias("names")))
     between = F.split("row.text", ENTITY, -1)
