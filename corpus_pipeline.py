@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import mixing, near_duplicates, packing, quality_model, surrogates
-from cadenza.llm.queries import GOOD_QUALITY, SURROGATE_KEY, tokenizer_file
+from cadenza.llm.queries import GOOD_QUALITY, tokenizer_file
 from cadenza.llm.tables import table, written
 
 
@@ -40,8 +40,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets, and keep ``n_chars`` true."""
-    changed = surrogates.with_surrogates(docs, SURROGATE_KEY)
+    """Put surrogates in place of personal data and secrets, and keep ``n_chars`` true. Null and
+    empty texts stay as they are, and repeated rows are changed alike."""
+    changed = surrogates.with_surrogates(docs, surrogates.surrogate_key(spark))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed
