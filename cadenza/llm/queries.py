@@ -22,7 +22,6 @@ from cadenza.session import new_checkpoint_dir
 GOOD_QUALITY = 0.3
 # Every twentieth vector is a query against all others.
 QUERY_STEP = 20
-SURROGATE_KEY = "cadenza"
 
 
 def tokenizer_file(name: str) -> str:
