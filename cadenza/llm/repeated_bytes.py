@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.byte_buckets import buckets_of, combined, sliding_minimum
@@ -151,8 +151,8 @@ def compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def counted(stretches_: DataFrame, length: int) -> DataFrame:
-    """``key, mark, first, last``: the repeated strings of distinct stretches (``key``,
-    ``stretch``, ``n`` copies), one row each, however many stretches a key has."""
+    """``key, mark, first, last``: the repeated parts of distinct stretches (``key``,
+    ``stretch``, ``n`` copies), however many stretches a key has."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +168,13 @@ def counted(stretches_: DataFrame, length: int) -> DataFrame:
     held = stretches_.select("key", F.xxhash64("stretch").alias("mark"), "stretch", "n").mapInArrow(
         strings, "key long, mark long, first long, string long, n long")
     again = held.groupBy("key", "string").agg(F.sum("n").alias("n")).filter("n > 1").drop("n")
-    return held.drop("n").join(again, ["key", "string"]).select(
-        "key", "mark", "first", (F.col("first") + length).alias("last"))
+    # Strings that start at neighbouring bytes become one part: in a run of them, the start
+    # and its place in the order of a stretch grow alike.
+    order = F.row_number().over(Window.partitionBy("key", "mark").orderBy("first"))
+    return (held.drop("n").join(again, ["key", "string"])
+            .select("key", "mark", "first", (F.col("first") - order).alias("run"))
+            .groupBy("key", "mark", "run").agg(F.min("first").alias("first"),
+                                               (F.max("first") + length).alias("last")).drop("run"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -182,8 +187,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     row is a text of its own, so both lose all their bytes. An empty table gives no rows.
     Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_key", F.xxhash64("text"))
+    # Two hashes of 64 bits tell all texts apart. Rows that only gather what may be repeated
+    # carry the first alone: a few strings too many are looked at if it is not unique.
+    both = ["text_key", "text_mark"]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns({
+        "text_key": F.xxhash64("text"), "text_mark": F.xxhash64(F.lit(1), "text")})
     long_ = texts.filter(F.octet_length("text") >= length)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,26 +212,27 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     suspects = (marked.join(again, "anchor").select("text_key", "anchor", "common", "often").distinct()
                 .groupBy("text_key").agg(F.collect_list(F.struct("anchor", "common", "often"))
                                          .alias("anchors")))
-    held = written(long_.select("text_key", "text").join(suspects, "text_key")
-                   .dropDuplicates(["text_key"]), "texts-with-repeats")
+    held = written(long_.select(*both, "text").join(suspects, "text_key")
+                   .dropDuplicates(both), "texts-with-repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, found in zip(*(batch.column(i) for i in range(3))):
+            for key, mark, text, found in zip(*batch.columns):
                 found = found.values
                 wanted, common = found.field(0).to_numpy(), found.field(1).to_numpy(
                     zero_copy_only=False)
                 rows = list(stretches(text.as_py().encode(), length, wanted, wanted[common]))
                 keys, starts, pieces = zip(*rows) if rows else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, type=pa.int64()), pa.array([key.as_py()] * len(rows), type=pa.int64()),
+                    [pa.array(keys, type=pa.int64()), *(pa.array([name.as_py()] * len(rows), type=pa.int64())
+                                                        for name in (key, mark)),
                      pa.array(starts, type=pa.int64()), pa.array(pieces, type=pa.binary())],
-                    names=["key", "text_key", "start", "stretch"])
+                    names=["key", *both, "start", "stretch"])
 
-    layout = "key long, text_key long, start long, stretch binary"
-    cuts = held.select("text_key", "text", "anchors").mapInArrow(cut, layout)
+    layout = "key long, text_key long, text_mark long, start long, stretch binary"
+    cuts = held.select(*both, "text", "anchors").mapInArrow(cut, layout)
     # Only short strings in many texts, or often in one, can make a large bucket.
-    often = (held.select("text_key", "text", F.filter("anchors", lambda a: a["often"]).alias("anchors"))
+    often = (held.select(*both, "text", F.filter("anchors", lambda a: a["often"]).alias("anchors"))
              .filter(F.size("anchors") > 0).mapInArrow(cut, layout))
     large = written(often.groupBy("key").agg(F.sum(F.octet_length("stretch")).alias("bytes"))
                     .filter(F.col("bytes") > LARGEST_BUCKET).select("key"), "large-buckets")
@@ -237,36 +246,37 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     if any_large:
         judged = judged.union(counted(often.join(large, "key", "left_semi").groupBy("key", "stretch")
                                       .agg(F.count("*").alias("n")), length))
-    removed = (cuts.select("key", F.xxhash64("stretch").alias("mark"), "text_key", "start")
+    removed = (cuts.select("key", F.xxhash64("stretch").alias("mark"), *both, "start")
                .join(judged, ["key", "mark"])
-               .groupBy("text_key").agg(F.collect_list(F.struct(
+               .groupBy(*both).agg(F.collect_list(F.struct(
                    (F.col("start") + F.col("first")).alias("first"),
                    (F.col("start") + F.col("last")).alias("last"))).alias("removed")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, text, found in zip(*(batch.column(i) for i in range(3))):
+            for key, mark, text, found in zip(*batch.columns):
                 data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
                 change = np.zeros(len(data) + 1, dtype=np.int64)
                 np.add.at(change, found.values.field(0).to_numpy(), 1)
                 np.add.at(change, found.values.field(1).to_numpy(), -1)
                 gone = np.cumsum(change[:-1]) > 0
-                out.append((key.as_py(), int(gone.sum()), len(ranges(gone)[0]), data[~gone].tobytes()))
+                out.append((key.as_py(), mark.as_py(), int(gone.sum()), len(ranges(gone)[0]),
+                            data[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(zip(*out) if out else ((),) * 4, (
-                    pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["text_key", "n_removed", "n_spans", "kept"])
+                [pa.array(c, type=t) for c, t in zip(zip(*out) if out else ((),) * 5, (
+                    pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                names=[*both, "n_removed", "n_spans", "kept"])
 
-    shortened = held.select("text_key", "text").join(removed, "text_key").select(
-        "text_key", "text", "removed").mapInArrow(
-        remove, "text_key long, n_removed long, n_spans long, kept binary")
+    shortened = held.select(*both, "text").join(removed, both).select(
+        *both, "text", "removed").mapInArrow(
+        remove, "text_key long, text_mark long, n_removed long, n_spans long, kept binary")
     # Texts that occur more than once are removed whole.
-    copies = (long_.groupBy("text_key").agg(F.count("*").alias("n")).filter("n > 1")
-              .select("text_key", F.lit(True).alias("copied")))
-    changed = shortened.join(copies, "text_key", "full")
+    copies = (long_.groupBy(*both).agg(F.count("*").alias("n")).filter("n > 1")
+              .select(*both, F.lit(True).alias("copied")))
+    changed = shortened.join(copies, both, "full")
     size = F.octet_length("text").cast("long")
-    return (texts.join(changed, "text_key", "left")
+    return (texts.join(changed, both, "left")
             .select("doc_id", size.alias("n_bytes"),
                     F.when(F.col("copied"), size).otherwise(F.coalesce("n_removed", F.lit(0)))
                     .cast("long").alias("n_removed"),
