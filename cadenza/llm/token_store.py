@@ -5,7 +5,8 @@ A store is a folder that Spark writes and reads on any file system:
 ``dictionary``  one row: the zstandard dictionary shared by all documents, its SHA-256, and
                 the width in bytes of a serialized id.
 ``shards``      one row per run of documents in ascending ``doc_id`` order: ``partition`` and
-                ``shard`` (their order is the order of the documents), ``doc_ids``,
+                ``shard`` (their order is the order of the documents), ``first_id`` and
+                ``last_id`` (so that looking up a document skips other shards), ``doc_ids``,
                 ``n_tokens`` and ``offsets`` of each document, ``frames`` (one zstandard
                 frame per document, joined) and ``dictionary_sha256``.
 """
@@ -28,10 +29,12 @@ from cadenza.llm.tokens import PieceEncoder, piece_encoder
 DICTIONARY_BYTES = 110_000
 # Documents whose ids the dictionary is trained on: the first by a hash of their id.
 DICTIONARY_DOCUMENTS = 1_000
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_000_000
+# Ids that a reading task returns at a time, but for longer documents.
+BATCH_IDS = 500_000
 LEVEL = 3
 
-SHARDS = ("partition int, shard int, doc_ids array<bigint>, n_tokens array<bigint>, "
+SHARDS = ("partition int, shard int, first_id bigint, last_id bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
           "offsets array<bigint>, frames binary, dictionary_sha256 string")
 
 
@@ -75,8 +78,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
 
         def row() -> pa.RecordBatch:
             offsets = np.cumsum([0, *map(len, frames)])
+            known = [doc_id for doc_id in doc_ids if doc_id is not None] or [None]
             return pa.RecordBatch.from_pylist([{
-                "partition": partition, "shard": shard, "doc_ids": doc_ids, "n_tokens": counts,
+                "partition": partition, "shard": shard, "first_id": known[0], "last_id": known[-1],
+                "doc_ids": doc_ids, "n_tokens": counts,
                 "offsets": offsets.tolist(), "frames": b"".join(frames),
                 "dictionary_sha256": digest}], schema=layout)
 
@@ -95,8 +100,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
             yield row()
 
     longs = pa.list_(pa.int64())
-    layout = pa.schema([("partition", pa.int32()), ("shard", pa.int32()), ("doc_ids", longs),
-                        ("n_tokens", longs), ("offsets", longs), ("frames", pa.binary()),
+    layout = pa.schema([("partition", pa.int32()), ("shard", pa.int32()), ("first_id", pa.int64()),
+                        ("last_id", pa.int64()), ("doc_ids", longs), ("n_tokens", longs),
+                        ("offsets", longs), ("frames", pa.binary()),
                         ("dictionary_sha256", pa.string())])
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(shards, SHARDS).write.parquet(f"{path}/shards"))
@@ -141,19 +147,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         .select("partition", "shard", (F.col("before") + F.col("within")).alias("start")))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # This worker may have written the store and still remember the pieces of its texts.
+        piece_encoder.cache_clear()
         for batch in batches:
             for row in range(batch.num_rows):
                 first, doc_ids, counts, offsets, frames, sha256 = (
                     column[row] for column in batch.columns)
-                counts = np.array(counts.as_py(), dtype=np.int64)
-                ids = list(reader.ids(frames.as_py(), np.array(offsets.as_py()), sha256.as_py()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids.as_py(), type=pa.int64()),
-                     pa.array(first.as_py() + np.cumsum(counts) - counts), pa.array(counts),
-                     pa.ListArray.from_arrays(
-                         pa.array(np.cumsum([0, *map(len, ids)]), type=pa.int32()),
-                         pa.array(np.concatenate(ids).astype(np.int32)))],
-                    names=["doc_id", "start", "n_tokens", "ids"])
+                counts = counts.values.to_numpy()
+                starts = first.as_py() + np.cumsum(counts) - counts
+                offsets, frames = offsets.values.to_numpy(), frames.as_py()
+                # Documents whose ids begin in the same part are returned together.
+                cuts = np.flatnonzero(np.diff((starts - starts[0]) // BATCH_IDS)) + 1
+                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(counts)]):
+                    ids = np.concatenate(list(reader.ids(frames, offsets[a:b + 1], sha256.as_py())))
+                    yield pa.RecordBatch.from_arrays(
+                        [doc_ids.values[a:b], pa.array(starts[a:b]), pa.array(counts[a:b]),
+                         pa.ListArray.from_arrays(
+                             pa.array(np.concatenate([[0], np.cumsum(counts[a:b])]), type=pa.int32()),
+                             pa.array(ids.astype(np.int32)))],
+                        names=["doc_id", "start", "n_tokens", "ids"])
 
     return (shards.join(starts, ["partition", "shard"])
             .select("start", "doc_ids", "n_tokens", "offsets", "frames", "dictionary_sha256")
@@ -164,7 +176,7 @@ def document_tokens(spark: SparkSession, path: str, doc_id: int) -> list[np.ndar
     """The ids of the documents stored under ``doc_id``; only their frames are decompressed."""
     reader = _Reader(spark, path)
     found = (spark.read.schema(SHARDS).parquet(f"{path}/shards")
-             .filter(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
+             .filter((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
              .select(F.posexplode("doc_ids").alias("at", "id"), "offsets", "frames",
                      "dictionary_sha256")
              .filter(F.col("id") == doc_id)
@@ -180,6 +192,7 @@ def with_checksum(tokens: DataFrame) -> DataFrame:
     little-endian unsigned 32-bit integers."""
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_encoder.cache_clear()
         for batch in batches:
             ids = batch.column("ids")
             values = ids.flatten().to_numpy().astype("<u4")
