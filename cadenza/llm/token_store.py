@@ -63,7 +63,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 1) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoder = PieceEncoder(tokenizer)
     width = "<u2" if encoder.size <= 1 << 16 else "<u4"
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS).collect()
+    # Ids are chosen first, so that only the texts of the sample reach the driver.
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(DICTIONARY_DOCUMENTS)
+    sample = docs.join(F.broadcast(chosen.distinct()), "doc_id").limit(DICTIONARY_DOCUMENTS).collect()
     dictionary = train_dictionary(
         [np.append(ids, np.uint32(end_id)).astype(width).tobytes()
          for ids in encoder.encode(r["text"] for r in sample)])
