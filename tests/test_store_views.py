@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from cadenza.plans import geography
+import pytest
+
+from cadenza.plans import geography, reconciliation
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
@@ -68,3 +70,24 @@ def test_rollup_of_no_invoices_has_its_total(spark):
     empty = Store.from_frames(spark, {})
     rows = geography.revenue_rollup_by_location(spark, empty).collect()
     assert [(r.level, r.num_of_invoices) for r in rows] == [("all", 0)]
+
+
+def steps_before_shuffles(df) -> str:
+    """The steps of the plan that run in the tasks which read the files."""
+    lines, found = df._jdf.queryExecution().executedPlan().toString().splitlines(), []
+    assert any("FileScan" in line for line in lines)
+    for at, line in enumerate(lines):
+        if "FileScan" in line:
+            while at and "Exchange" not in lines[at - 1]:
+                at -= 1
+                found.append(lines[at])
+    return "\n".join(found)
+
+
+# A file with one row group is read by one task, however many rows it has.
+@pytest.mark.parametrize("analysis", [
+    reconciliation.track_sales_by_day,
+])
+def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
+    steps = steps_before_shuffles(analysis(spark, sf0001))
+    assert not any(step in steps for step in ("Aggregate", "Sort", "Window"))
