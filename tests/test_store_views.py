@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cadenza.plans import geography, reconciliation
+from cadenza.plans import baskets, geography, reconciliation
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
@@ -87,6 +87,7 @@ def steps_before_shuffles(df) -> str:
 # A file with one row group is read by one task, however many rows it has.
 @pytest.mark.parametrize("analysis", [
     reconciliation.track_sales_by_day,
+    baskets.basket_artists,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
