@@ -88,6 +88,7 @@ def steps_before_shuffles(df) -> str:
 @pytest.mark.parametrize("analysis", [
     reconciliation.track_sales_by_day,
     baskets.basket_artists,
+    baskets.basket_albums,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
