@@ -89,6 +89,7 @@ def steps_before_shuffles(df) -> str:
     reconciliation.track_sales_by_day,
     baskets.basket_artists,
     baskets.basket_albums,
+    baskets.basket_genres,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
