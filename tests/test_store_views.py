@@ -91,6 +91,7 @@ def steps_before_shuffles(df) -> str:
     baskets.basket_albums,
     baskets.basket_genres,
     baskets.album_pairs,
+    baskets.artist_pairs,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
