@@ -92,6 +92,7 @@ def steps_before_shuffles(df) -> str:
     baskets.basket_genres,
     baskets.album_pairs,
     baskets.artist_pairs,
+    baskets.genre_association_rules,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
