@@ -93,6 +93,7 @@ def steps_before_shuffles(df) -> str:
     baskets.album_pairs,
     baskets.artist_pairs,
     baskets.genre_association_rules,
+    baskets.genre_pairs,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
