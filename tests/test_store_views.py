@@ -94,6 +94,7 @@ def steps_before_shuffles(df) -> str:
     baskets.artist_pairs,
     baskets.genre_association_rules,
     baskets.genre_pairs,
+    reconciliation.invoice_total_reconciliation,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
