@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from cadenza.plans import baskets, geography, reconciliation
+from cadenza.plans import baskets, geography, quality, reconciliation
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
@@ -95,6 +95,7 @@ def steps_before_shuffles(df) -> str:
     baskets.genre_association_rules,
     baskets.genre_pairs,
     reconciliation.invoice_total_reconciliation,
+    quality.duplicate_keys,
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
