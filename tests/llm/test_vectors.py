@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm import segment_search, vantage_trees
+from cadenza.llm import segment_search, vantage_trees, vector_blocks
 
 SCHEMA = "vec_id long, embedding array<float>, shard int"
 
@@ -46,6 +46,15 @@ def test_exact_top_k(spark, table, vectors):
     assert segment_search.exact_top_k(table.limit(0), F.col("vec_id") % 20 == 0).isEmpty()
 
 
+def test_blocks_meet_shards_without_pairs_of_them_as_rows(monkeypatch, table, vectors):
+    monkeypatch.setattr(vector_blocks, "SHARD_ROWS", 100)
+    monkeypatch.setattr(vector_blocks, "QUERY_ROWS", 7)
+    whole = np.floor(vectors.astype(float) * 64)
+    result = segment_search.exact_top_k(table, F.col("vec_id") % 20 == 0)
+    assert found(result) == {q: best(whole @ whole[q], np.arange(600), q, 20) for q in range(0, 600, 20)}
+    assert "Join" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_every_row_as_a_query_gets_its_nearest():
     rng = np.random.default_rng(6)
     rows, ids = rng.normal(size=(700, 6)), np.arange(700)
