@@ -96,6 +96,8 @@ def steps_before_shuffles(df) -> str:
     baskets.genre_pairs,
     reconciliation.invoice_total_reconciliation,
     quality.duplicate_keys,
+    # What customers.genre_next_purchase reads before it writes its steps down.
+    lambda spark, folder: Store.of(spark, folder).lines().join(Store.of(spark, folder).invoices(), "invoice_id"),
 ])
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
