@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 
 from cadenza.plans import baskets, geography, quality, reconciliation
+from cadenza.sources import store
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
 
@@ -102,3 +104,15 @@ def steps_before_shuffles(df) -> str:
 def test_reading_tasks_keep_no_rows(spark, sf0001, analysis):
     steps = steps_before_shuffles(analysis(spark, sf0001))
     assert not any(step in steps for step in ("Aggregate", "Sort", "Window"))
+
+
+# A task's memory must not grow with the table: more rows make more tasks, not larger ones.
+@pytest.mark.parametrize("analysis", [
+    baskets.basket_artists,
+])
+def test_tasks_drop_the_repeats_of_so_many_rows(spark, sf0001, monkeypatch, analysis):
+    monkeypatch.setattr(store, "TASK_ROWS", 100)
+    parts = Store.of(spark, sf0001).raw("invoice_line").count() // 100 + 1
+    plan = analysis(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(invoice_id#\d+L, invoice_line_id#\d+L, {parts}\), "
+                     "REPARTITION_BY_NUM", plan)
