@@ -121,3 +121,13 @@ def test_tasks_drop_the_repeats_of_so_many_rows(spark, sf0001, monkeypatch, anal
     plan = analysis(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"hashpartitioning\(invoice_id#\d+L, invoice_line_id#\d+L, {parts}\), "
                      "REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("analysis", [
+    baskets.album_pairs,
+])
+def test_tasks_pair_the_items_of_so_many_lines(spark, sf0001, monkeypatch, analysis):
+    monkeypatch.setattr(store, "TASK_ROWS", 100)
+    parts = Store.of(spark, sf0001).raw("invoice_line").count() // 100 + 1
+    plan = analysis(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(invoice_id#\d+L, {parts}\), REPARTITION_BY_NUM", plan)
