@@ -76,7 +76,7 @@ def artist_pairs(spark: SparkSession, store: Store | str) -> DataFrame:
     albums = s.albums().select("album_id", "artist_id")
     items = (_line_tracks(s).join(_track_album(s), "track_id").join(albums, "album_id")
              .select("invoice_id", "artist_id"))
-    return pair_counts(items, "invoice_id", "artist_id")
+    return pair_counts(items, "invoice_id", "artist_id", s.parts("invoice_line"))
 
 
 def genre_association_rules(spark: SparkSession, store: Store | str,
