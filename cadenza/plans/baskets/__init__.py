@@ -86,7 +86,7 @@ def genre_association_rules(spark: SparkSession, store: Store | str,
     and lift, kept above both thresholds."""
     s = Store.of(spark, store)
     return association_rules(_genre_items(s), "invoice_id", "genre_id", min_support,
-                             min_confidence)
+                             min_confidence, s.parts("invoice_line"))
 
 
 def playlist_co_listing(spark: SparkSession, store: Store | str) -> DataFrame:
