@@ -60,7 +60,7 @@ def _genre_items(s: Store) -> DataFrame:
 def genre_pairs(spark: SparkSession, store: Store | str) -> DataFrame:
     """Invoices holding each pair of track genre ids (known to the genre table or not)."""
     s = Store.of(spark, store)
-    return pair_counts(_genre_items(s), "invoice_id", "genre_id")
+    return pair_counts(_genre_items(s), "invoice_id", "genre_id", s.parts("invoice_line"))
 
 
 def album_pairs(spark: SparkSession, store: Store | str) -> DataFrame:
