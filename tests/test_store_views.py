@@ -128,6 +128,7 @@ def test_tasks_drop_the_repeats_of_so_many_rows(spark, sf0001, monkeypatch, anal
     baskets.artist_pairs,
     baskets.genre_association_rules,
     baskets.genre_pairs,
+    baskets.playlist_co_listing,
 ])
 def test_tasks_pair_the_items_of_so_many_lines(spark, sf0001, monkeypatch, analysis):
     monkeypatch.setattr(store, "TASK_ROWS", 100)
