@@ -17,10 +17,10 @@ MICROS_PER_DAY = 86_400_000_000
 
 def invoice_total_reconciliation(spark: SparkSession, store: Store | str) -> DataFrame:
     """Current invoices whose header total differs from the sum of their lines'
-    paid amounts (0.00 for an invoice without lines). Lines are summed per invoice
-    map-side first, so the join to the headers sees one row per invoice."""
+    paid amounts (0.00 for an invoice without lines). Lines are summed per invoice first,
+    in as many tasks as they fill, so the join to the headers sees one row per invoice."""
     s = Store.of(spark, store)
-    per_invoice = (s.lines().groupBy("invoice_id")
+    per_invoice = (s.lines().repartition(s.parts("invoice_line"), "invoice_id").groupBy("invoice_id")
                    .agg(F.sum(paid_amount()).alias("_paid"), F.count(F.lit(1)).alias("_n")))
     joined = s.invoices().select("invoice_id", "total").join(per_invoice, "invoice_id", "left")
     line_total = F.coalesce(F.col("_paid"), F.lit(0)).cast(MONEY_SUM)
