@@ -356,9 +356,13 @@ def genre_next_purchase(spark: SparkSession, store: Store | str) -> DataFrame:
     invoices = s.invoices().filter(F.col("customer_id").isNotNull()).select(
         "invoice_id", "customer_id", F.to_date("invoice_date").alias("day"))
     tracks = s.tracks().filter(F.col("genre_id").isNotNull()).select("track_id", "genre_id")
+    # Every step gets as many tasks as the lines fill, so that none grows with the table.
+    parts = s.parts("invoice_line")
+    bought = (s.lines().join(tracks, "track_id").select("invoice_id", "genre_id")
+              .repartition(parts, "invoice_id", "genre_id").distinct())
     # A day's genres are bounded by the genre table, which does not grow.
-    days = (s.lines().join(tracks, "track_id").select("invoice_id", "genre_id").distinct()
-            .join(invoices, "invoice_id").groupBy("customer_id", "day")
+    days = (bought.repartition(parts, "invoice_id").join(invoices, "invoice_id")
+            .repartition(parts, "customer_id").groupBy("customer_id", "day")
             .agg(F.collect_set("genre_id").alias("genres")))
     following = Window.partitionBy("customer_id").orderBy("day")
     steps = (days.select("day", "genres", F.lead("day").over(following).alias("next_day"),

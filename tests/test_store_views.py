@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from cadenza.plans import baskets, geography, quality, reconciliation
+from cadenza.plans import baskets, customers, geography, quality, reconciliation
 from cadenza.sources import store
 from cadenza.sources.schemas import SCHEMAS
 from cadenza.sources.store import Store
@@ -139,3 +139,19 @@ def test_tasks_pair_the_items_of_so_many_lines(spark, sf0001, monkeypatch, analy
     parts = Store.of(spark, sf0001).raw("invoice_line").count() // 100 + 1
     plan = analysis(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(rf"hashpartitioning\(invoice_id#\d+L, {parts}\), REPARTITION_BY_NUM", plan)
+
+
+def test_tasks_gather_the_genres_of_so_many_lines(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(store, "TASK_ROWS", 100)
+    parts = Store.of(spark, sf0001).raw("invoice_line").count() // 100 + 1
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def watched(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", watched)
+    customers.genre_next_purchase(spark, sf0001)
+    for key in ("invoice_id", "customer_id"):
+        assert re.search(rf"hashpartitioning\({key}#\d+L, {parts}\), REPARTITION_BY_NUM", plans[0])
